@@ -2,7 +2,9 @@
 
 A model's weights become literals, so margins, the arg-max class and the
 softmax are evaluated inside whole-stage codegen with no Python worker and
-no shuffle: scoring is a narrow projection over any number of rows.
+no shuffle: scoring is a narrow projection over any number of rows. Each
+margin expression is referenced once, so the generated code grows linearly
+with classes x features.
 """
 
 from __future__ import annotations
@@ -18,40 +20,45 @@ if TYPE_CHECKING:
     from examflow.operators.models import LinearModel
 
 
+def _xs(model: "LinearModel", features: list[Column] | None) -> list[Column]:
+    return features if features is not None else [F.col(f) for f in model.features]
+
+
 def margins(model: "LinearModel", features: list[Column] | None = None) -> list[Column]:
     """margin_k = b_k + w_k1*x_1 + ... + w_kF*x_F, summed left to right."""
-    xs = features if features is not None else [F.col(f) for f in model.features]
+    xs = [x.cast("double") for x in _xs(model, features)]
     out = []
     for b, ws in zip(model.intercepts, model.weights):
         m = F.lit(float(b))
         for w, x in zip(ws, xs):
-            m = m + F.lit(float(w)) * x.cast("double")
+            m = m + F.lit(float(w)) * x
         out.append(m)
     return out
 
 
 def features_finite(model: "LinearModel", features: list[Column] | None = None) -> Column:
-    xs = features if features is not None else [F.col(f) for f in model.features]
     ok = F.lit(True)
-    for x in xs:
+    for x in _xs(model, features):
         ok = ok & is_finite(x)
     return ok
 
 
+def argmax_class(model: "LinearModel", margin_cols: list[Column]) -> Column:
+    """The class of the largest margin, the lowest class on ties: the max of
+    (margin, -class) pairs, compared field by field."""
+    pairs = [F.struct(m.alias("m"), F.lit(-int(c)).alias("c")) for m, c in zip(margin_cols, model.classes)]
+    return -F.array_max(F.array(*pairs)).getField("c")
+
+
 def predict(model: "LinearModel", features: list[Column] | None = None) -> Column:
     """The class of the largest margin (the lowest class on ties); null when
     any feature is null, NaN or infinite."""
-    ms = F.array(*margins(model, features))
-    idx = F.array_position(ms, F.array_max(ms))
-    classes = F.array(*[F.lit(int(c)) for c in model.classes])
-    return F.when(features_finite(model, features), F.element_at(classes, idx.cast("int")))
-
-
-def probabilities(model: "LinearModel", features: list[Column] | None = None) -> Column:
-    """Softmax of the margins in class order (shifted by the largest margin
-    for stability); null when any feature is null, NaN or infinite."""
-    ms = F.array(*margins(model, features))
-    top = F.array_max(ms)
-    ex = F.transform(ms, lambda m: F.exp(m - top))
-    total = F.aggregate(ex, F.lit(0.0), lambda acc, e: acc + e)
-    return F.when(features_finite(model, features), F.transform(ex, lambda e: e / total))
+    return F.when(features_finite(model, features), argmax_class(model, margins(model, features)))
+
+
+def softmax(margin_array: Column) -> Column:
+    """exp(m_k) / sum_j exp(m_j), shifted by the largest margin for
+    stability. Expects a column reference (evaluated once upstream)."""
+    top = F.array_max(margin_array)
+    ex = F.transform(margin_array, lambda m: F.exp(m - top))
+    return F.transform(ex, lambda e: e / F.aggregate(ex, F.lit(0.0), lambda a, v: a + v))

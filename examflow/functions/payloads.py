@@ -36,7 +36,10 @@ def json_payload(record: list[Column | str] | None = None, spec: RecordSpec = EX
     fields are left out, NaN and infinities are written as ``NaN``,
     ``Infinity`` and ``-Infinity``."""
     cols = record if record is not None else spec.names
-    return F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+    text = F.to_json(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]))
+    # to_json quotes non-finite doubles; every record field is numeric, so
+    # a quoted NaN / Infinity can only be such a number: unquote it.
+    return F.regexp_replace(text, r'":"(-?Infinity|NaN)"', '":$1')
 
 
 def parse_payload(value: Column, spec: RecordSpec = EXAM_RECORD, with_label: bool = True) -> Column:

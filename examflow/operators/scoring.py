@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examflow.functions import linear
-from examflow.functions.cleaning import is_finite
 from examflow.operators.models import LinearModel
 
+_MARGINS = "__margins"
+_FINITE = "__finite"
+
 
 def score(df: DataFrame, model: LinearModel, prediction_col: str = "prediction") -> DataFrame:
     """All input columns plus the arg-max class (null for a null, NaN or
@@ -16,20 +18,30 @@ def score(df: DataFrame, model: LinearModel, prediction_col: str = "prediction")
     return df.withColumn(prediction_col, linear.predict(model))
 
 
+def with_margins(df: DataFrame, model: LinearModel) -> DataFrame:
+    return df.select("*", linear.features_finite(model).alias(_FINITE),
+                     F.array(*linear.margins(model)).alias(_MARGINS))
+
+
 def score_with_probability(df: DataFrame, model: LinearModel, keep: list[str]) -> DataFrame:
-    """``keep`` columns, prediction and the class probability array."""
-    return df.select(*keep, linear.predict(model).alias("prediction"),
-                     linear.probabilities(model).alias("probability"))
+    """``keep`` columns, prediction and the class probability array (both
+    null for a null, NaN or infinite feature)."""
+    m = F.col(_MARGINS)
+    cols = [m.getItem(i) for i in range(len(model.classes))]
+    return with_margins(df.select(*keep, *model.features), model).select(
+        *keep,
+        F.when(F.col(_FINITE), linear.argmax_class(model, cols)).alias("prediction"),
+        F.when(F.col(_FINITE), linear.softmax(m)).alias("probability"))
 
 
 def class_probabilities(df: DataFrame, model: LinearModel, id_col: str = "row_id") -> DataFrame:
     """Long form: one row per (scorable row, class) with its probability.
     Rows with a null, NaN or infinite feature give no rows."""
-    probs = linear.probabilities(model)
     classes = F.array(*[F.lit(int(c)) for c in model.classes])
-    pairs = F.arrays_zip(classes.alias("class"), probs.alias("probability"))
-    return (df.where(linear.features_finite(model))
-            .select(F.col(id_col), F.inline(pairs))
+    return (with_margins(df.select(id_col, *model.features), model)
+            .where(F.col(_FINITE))
+            .select(F.col(id_col), F.inline(F.arrays_zip(classes.alias("class"),
+                                                         linear.softmax(F.col(_MARGINS)).alias("probability"))))
             .select(id_col, F.col("class").cast("int").alias("class"), "probability"))
 
 
@@ -38,17 +50,15 @@ def score_many(df: DataFrame, models: list[LinearModel], keep: list[str],
     """One row per (input row, model): the models' predictions are computed
     side by side in one projection and stacked, so the input is scanned once
     however many models there are."""
+    feats = sorted({f for m in models for f in m.features})
     preds = F.array(*[F.struct(F.lit(m.model_id).alias(model_col), linear.predict(m).alias("prediction"))
                       for m in models])
-    return df.select(*keep, F.inline(preds))
+    return df.select(*keep, *feats).select(*keep, F.inline(preds))
 
 
 def model_agreement(df: DataFrame, model_a: LinearModel, model_b: LinearModel) -> DataFrame:
     """Counts of (prediction_a, prediction_b) pairs over rows whose features
     are all finite."""
-    ok = linear.features_finite(model_a)
-    for f in model_b.features:
-        ok = ok & is_finite(F.col(f))
-    return (df.where(ok)
-            .select(linear.predict(model_a).alias("prediction_a"), linear.predict(model_b).alias("prediction_b"))
+    return (df.select(linear.predict(model_a).alias("prediction_a"), linear.predict(model_b).alias("prediction_b"))
+            .where(F.col("prediction_a").isNotNull() & F.col("prediction_b").isNotNull())
             .groupBy("prediction_a", "prediction_b").agg(F.count(F.lit(1)).alias("n")))

@@ -102,7 +102,7 @@ def _fails(f) -> str:
 
 
 _REASON_LIST = "list_sort(list_filter([" + ", ".join(
-    f"CASE WHEN {_fails(f)} THEN '{f.source}' END" for f in EXAM_RECORD.fields) + "], x -> x IS NOT NULL))"
+    f"CASE WHEN {_fails(f)} THEN '{f.source}' END" for f in EXAM_RECORD.fields) + "], lambda x: x IS NOT NULL))"
 VALIDATED_EXAMS_SQL = (
     f"SELECT exam_id, len({_REASON_LIST}) = 0 AS valid, {_REASON_LIST} AS reasons FROM exam_raw"
 )
@@ -141,3 +141,19 @@ SITE_TARGET_DISTRIBUTION_SQL = (
     f"SELECT site, target, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY site) AS share "
     f"FROM (SELECT site, {S.int_expr('num')} AS target FROM exam_raw) GROUP BY site, target"
 )
+
+
+def publish_exam_messages(spark: SparkSession, tables_dir: str, topic: str = "exams.v1",
+                          target: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Encode every raw exam (repeats included) and publish one unkeyed
+    JSON message per row to ``topic``; returns exam_id, topic and the
+    message text of every message sent."""
+    from examflow.sinks.topic import publish, to_messages
+
+    raw = read_table(spark, tables_dir, RAW)
+    msgs = to_messages(encoding.encode_records(raw, keep=["exam_id"]), topic, keep=["exam_id"])
+    destination = target or work_dir(spark, "topic_log")
+    publish(msgs, destination, topic, fmt)
+    sent = spark.read.parquet(destination) if fmt != "kafka" else None
+    log.info("published %s messages to %s", sent.count() if sent is not None else "all", topic)
+    return msgs.select("exam_id", "topic", F.col("value").cast("string").alias("value_text"))

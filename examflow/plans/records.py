@@ -194,19 +194,28 @@ def report_training_metrics(spark: SparkSession, tables_dir: str, model_id: str
                             output_path: str | None = None) -> DataFrame:
     """Headline metrics of a stored model on the landed records with a
     target; the confusion matrix and per-class report are written beside
-    them (Parquet) under ``output_path`` or the shared folder."""
+    them (Parquet) under ``output_path`` or the shared folder. The landed
+    table is scanned once: everything derives from one small count table."""
     model = _model(spark, tables_dir, model_id)
-    scored = (scoring.score(_landed(spark, tables_dir), model)
-              .where(F.col("target").isNotNull() & (F.col("target") >= 0) & F.col("prediction").isNotNull())
-              .select(F.lit(model_id).alias("model_id"), "target", "prediction"))
+    rows = (_landed(spark, tables_dir)
+            .where(F.col("target").isNotNull() & (F.col("target") >= 0) & linear.features_finite(model)))
+    scored = scoring.score(rows, model).select(F.lit(model_id).alias("model_id"), "target", "prediction")
+    counts = _small_table(spark, metrics.confusion_counts(scored, ["model_id"]))
     target = output_path or work_dir(spark, "training_metrics")
-    metrics.confusion_matrix(scored, ["model_id"]).write.mode("overwrite").parquet(f"{target}/confusion_matrix")
-    metrics.classification_report(scored, ["model_id"]).write.mode("overwrite").parquet(f"{target}/report")
+    metrics.confusion_from_counts(counts, ["model_id"]).write.mode("overwrite").parquet(f"{target}/confusion_matrix")
+    metrics.report_from_counts(counts, ["model_id"]).write.mode("overwrite").parquet(f"{target}/report")
     log.info("confusion matrix and report written to %s", target)
-    return metrics.metrics(scored, ["model_id"]).select(
+    return metrics.metrics_from_counts(counts, ["model_id"]).select(
         "model_id", "n", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
+def _small_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise a small aggregate once (bounded rows, e.g. models x K^2)
+    so several outputs derive from it without rescanning the input."""
+    rows = df.collect()
+    return spark.createDataFrame(rows, df.schema)
+
+
 # ---- model hand-off ----------------------------------------------------------
 
 def export_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,3 +272,10 @@ def train_holdout_model(spark: SparkSession, tables_dir: str, seed: int = 42, mo
     first = acc.select("accuracy").first()
     log.info("holdout accuracy %.4f; model saved to %s", first["accuracy"] if first else 0.0, target)
     return out
+
+
+def encode_json_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """row_id and the JSON message text of each landed record (null fields
+    left out, so an all-null record gives ``{}``)."""
+    from examflow.functions.payloads import json_payload
+    return _landed(spark, tables_dir).select("row_id", json_payload().alias("payload"))
