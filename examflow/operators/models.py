@@ -109,6 +109,13 @@ class LinearModel:
         return cls(model_id, tuple(range(k)), tuple(float(x) for x in icpt),
                    tuple(tuple(float(x) for x in mat[i]) for i in range(k)), feats)
 
+    @classmethod
+    def load_spark(cls, path: str, model_id: str, features: list[str] | None = None) -> "LinearModel":
+        """A ``LogisticRegressionModel`` saved with ``write().save(path)``,
+        loaded in this job and turned into a LinearModel."""
+        from pyspark.ml.classification import LogisticRegressionModel
+        return cls.from_spark(LogisticRegressionModel.load(path), model_id, features)
+
     # ---- storage -----------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
         """Persist as a one-file Parquet weight table, replacing what was there."""

@@ -88,3 +88,42 @@ def test_holdout_split_is_keyed_and_balanced(spark, tables_dir):
     n = a.count()
     share = a.where(F.col("split") == "train").count() / n
     assert abs(share - 0.8) <= 4 * (0.16 / n) ** 0.5
+
+
+def _landed_arrays(spark, tables_dir):
+    data = training.filter_trainable(spark.read.parquet(f"{tables_dir}/exam_landed.parquet"))
+    pdf = data.select(*FEATURES, "target").toPandas()
+    return data, pdf[FEATURES].to_numpy(float), pdf["target"].to_numpy(int)
+
+
+def test_unpenalised_multinomial_fit_is_stationary(spark, tables_dir):
+    data, X, y = _landed_arrays(spark, tables_dir)
+    from examflow.plans.records import fit_multinomial_logistic
+    w = fit_multinomial_logistic(spark, tables_dir).collect()
+    m = LinearModel.from_rows("fit", w)
+    gW, gB = _nll_grad(X, y, np.array(m.intercepts), np.array(m.weights))
+    # Gradient scaled by feature spread: a stationary point of the mean NLL.
+    assert np.abs(gW * X.std(axis=0)).max() < 1e-3 and np.abs(gB).max() < 1e-3
+
+
+def test_binary_fit_is_stationary(spark, tables_dir):
+    data, X, y = _landed_arrays(spark, tables_dir)
+    from examflow.plans.records import fit_binary_logistic
+    m = LinearModel.from_rows("bin", fit_binary_logistic(spark, tables_dir).collect())
+    assert m.classes == (0, 1) and all(v == 0.0 for v in m.weights[0]) and m.intercepts[0] == 0.0
+    z = X @ np.array(m.weights[1]) + m.intercepts[1]
+    p = 1 / (1 + np.exp(-z))
+    yb = (y > 0).astype(float)
+    g = np.concatenate([[np.mean(p - yb)], (p - yb) @ X / len(yb)])
+    assert np.abs(g[1:] * X.std(axis=0)).max() < 1e-4 and abs(g[0]) < 1e-4
+
+
+def test_saved_spark_model_reloads(spark, tables_dir):
+    import tempfile
+    data = training.filter_trainable(spark.read.parquet(f"{tables_dir}/exam_landed.parquet"))
+    fitted = training.fit_logistic(data, max_iter=10)
+    path = tempfile.mkdtemp(prefix="run-") + "/model"
+    fitted.write().overwrite().save(path)
+    fitted.write().overwrite().save(path)
+    again = LinearModel.load_spark(path, "m")
+    assert again == LinearModel.from_spark(fitted, "m")
