@@ -51,22 +51,26 @@ def parse_payload(value: Column, spec: RecordSpec = EXAM_RECORD, with_label: boo
     - ``is_empty``: the payload is null or zero bytes,
     - ``is_object``: the payload is valid UTF-8 holding one JSON object.
 
-    Two JVM-side JSON reads back this: a typed read that nulls mistyped
-    values, and a key map that tells which keys the object carries.
+    One JVM-side typed read does the work. Only payloads it flags as
+    corrupt (a few percent) get a second, untyped read of their keys, to
+    tell a mistyped field from an absent one.
     """
     schema = spec.schema(with_label)
+    read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
     text = value.cast("string")
     usable = F.is_valid_utf8(text) & (F.length(value) > 0)
-    typed = F.from_json(F.when(usable, text), schema, {"mode": "PERMISSIVE"})
-    keys = F.from_json(F.when(usable, text), _KEYS_SCHEMA, {"mode": "PERMISSIVE"})
+    typed = F.from_json(F.when(usable, text), read_schema,
+                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    clean = typed.isNotNull() & typed.getField(CORRUPT_FIELD).isNull()
+    keys = F.when(usable & ~clean, F.from_json(text, _KEYS_SCHEMA, {"mode": "PERMISSIVE"}))
     parts: list[Column] = []
     for f in schema.fields:
         parts.append(typed.getField(f.name).alias(f.name))
     for f in schema.fields:
-        parts.append(F.coalesce(keys.getItem(f.name).isNotNull(), F.lit(False))
-                     .alias(f"{f.name}__present"))
+        present = F.when(clean, typed.getField(f.name).isNotNull()).otherwise(keys.getItem(f.name).isNotNull())
+        parts.append(F.coalesce(present, F.lit(False)).alias(f"{f.name}__present"))
     parts.append(is_empty(value).alias("is_empty"))
-    parts.append(F.coalesce(usable & keys.isNotNull(), F.lit(False)).alias("is_object"))
+    parts.append(F.coalesce(usable & (clean | keys.isNotNull()), F.lit(False)).alias("is_object"))
     return F.struct(*parts)
 
 

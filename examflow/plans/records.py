@@ -11,7 +11,7 @@ from examflow.functions import linear
 from examflow.operators import encoding, metrics, scoring, summary, training
 from examflow.operators.models import LinearModel, load_models, model_ids
 from examflow.plans import sqltext as S
-from examflow.session import work_dir
+from examflow.session import checkpoint_root, work_dir
 from examflow.sinks.files import write_predictions
 from examflow.sources.tables import read_table
 from examflow.spec import FEATURES, RECORD_FIELDS
@@ -210,10 +210,11 @@ def report_training_metrics(spark: SparkSession, tables_dir: str, model_id: str
 
 
 def _small_table(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a small aggregate once (bounded rows, e.g. models x K^2)
-    so several outputs derive from it without rescanning the input."""
-    rows = df.collect()
-    return spark.createDataFrame(rows, df.schema)
+    """Materialise an aggregate once, in the shared checkpoint folder, so
+    several outputs derive from it without rescanning the input and a lost
+    executor does not send them back to the scan."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
 
 
 # ---- model hand-off ----------------------------------------------------------

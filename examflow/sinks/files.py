@@ -19,7 +19,7 @@ def prediction_lines(df: DataFrame, prediction_col: str = "prediction") -> DataF
 
 def write_predictions(df: DataFrame, path: str, prediction_col: str = "prediction") -> None:
     """Replace ``path`` with headerless text parts, one class per line.
-    Each task writes its own part; nothing passes through the driver."""
+    Each task writes its own part; nothing passes through the Spark driver."""
     prediction_lines(df, prediction_col).write.mode("overwrite").text(path)
 
 

@@ -1,6 +1,6 @@
 """The exam topic as a stream (or batch) of broker envelopes.
 
-Two transports share one contract, the envelope columns (topic, partition,
+Two transports share one layout, the envelope columns (topic, partition,
 offset, timestamp, key, value):
 
 - ``kafka``: Spark's Kafka source (needs the spark-sql-kafka package);
