@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions import linear
 from examflow.operators import encoding, metrics, scoring, summary, training
+from examflow.operators.layout import spread
 from examflow.operators.models import LinearModel, load_models, model_ids
 from examflow.plans import sqltext as S
 from examflow.session import checkpoint_root, work_dir
@@ -167,7 +168,7 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     models; one small aggregate gives every model's counts."""
     weights = read_table(spark, tables_dir, WEIGHTS)
     models = load_models(weights, model_ids(weights))
-    landed = _landed(spark, tables_dir).where(F.col("target").isNotNull() & (F.col("target") >= 0))
+    landed = spread(_landed(spark, tables_dir).where(F.col("target").isNotNull() & (F.col("target") >= 0)))
     binary = [m.model_id for m in models if tuple(m.classes) == (0, 1)]
     scored = scoring.score_many(landed, models, keep=["target"])
     truth = F.when(F.col("model_id").isin(*binary) if binary else F.lit(False),
@@ -269,9 +270,9 @@ def train_holdout_model(spark: SparkSession, tables_dir: str, seed: int = 42, mo
     spark_model.write().overwrite().save(target)
     model = LinearModel.from_spark(spark_model, model_id)
     out = rows.select("row_id", "split", "target", linear.predict(model).alias("prediction"))
-    acc = metrics.metrics(out.where(F.col("split") == training.TEST).withColumn("m", F.lit(model_id)), ["m"])
-    first = acc.select("accuracy").first()
-    log.info("holdout accuracy %.4f; model saved to %s", first["accuracy"] if first else 0.0, target)
+    acc = (out.where(F.col("split") == training.TEST)
+           .agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy")).first())
+    log.info("holdout accuracy %.4f; model saved to %s", (acc["accuracy"] or 0.0) if acc else 0.0, target)
     return out
 
 

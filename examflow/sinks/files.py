@@ -23,26 +23,35 @@ def write_predictions(df: DataFrame, path: str, prediction_col: str = "predictio
     prediction_lines(df, prediction_col).write.mode("overwrite").text(path)
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a file-based DataFrame reads (one aggregate
-    over file metadata; no row data moves)."""
-    r = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"))
-         .dropDuplicates(["p"]).agg(F.sum("s").alias("b")).first())
-    return int(r["b"] or 0)
+def location_bytes(spark: SparkSession, location: str) -> int:
+    """Total bytes under a folder, from one file-system content summary
+    (a metadata call; no file is opened)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(path).getLength())
+
+
+def table_location(spark: SparkSession, table: str) -> tuple[str, str]:
+    """(location, provider) of a file-based catalog table."""
+    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+            if r["col_name"] in ("Location", "Provider")}
+    return info["Location"], info.get("Provider", "parquet").lower()
 
 
 def compact_table(spark: SparkSession, table: str, new_location: str,
                   target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Rewrite a file-based catalog table into about ceil(bytes / target)
-    parts at ``new_location`` and switch the table there with one catalog
-    update, so readers of the table see the old set or the new set, never
-    a mix. The old files are left in place for the owner to retire.
-    Returns the number of parts written."""
-    df = spark.table(table)
-    parts = max(1, math.ceil(input_bytes(df) / target_bytes))
-    info = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Provider").first()
-    provider = (info["data_type"] if info else "parquet").lower()
-    writer = df.coalesce(parts).write.mode("errorifexists").format(provider)
+    """Rewrite a file-based catalog table into ceil(bytes / target) parts at
+    ``new_location`` and switch the table there with one catalog update, so
+    readers of the table see the old set or the new set, never a mix. The
+    old files are left in place for their owner to retire.
+
+    The rows are spread over the parts with a shuffle rather than merged
+    with ``coalesce``: many tiny files then feed many read tasks, instead
+    of one task opening every file. Returns the number of parts written."""
+    location, provider = table_location(spark, table)
+    parts = max(1, math.ceil(location_bytes(spark, location) / target_bytes))
+    writer = spark.table(table).repartition(parts).write.mode("errorifexists").format(provider)
     if provider == "csv":
         writer = writer.option("header", "true")
     writer.save(new_location)
