@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks (default:
-    the session's parallelism) when the input yields fewer, so CPU-heavy
-    per-row work (JSON parsing, scoring, gradient passes) uses every core.
-    Large inputs already have enough splits and are returned unchanged,
-    with no shuffle."""
+def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
+    """Spread the rows over at least ``min_partitions`` tasks (default: the
+    session's parallelism) when the input yields fewer, so CPU-heavy
+    per-row work (JSON parsing, scoring) uses every core. With ``keys`` the
+    rows are hash-partitioned on them (no pre-sort, and a later
+    aggregation or de-duplication on the same keys reuses the layout);
+    without, round-robin. Inputs that already have enough splits are
+    returned unchanged, with no shuffle."""
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)

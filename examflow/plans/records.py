@@ -168,7 +168,8 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     models; one small aggregate gives every model's counts."""
     weights = read_table(spark, tables_dir, WEIGHTS)
     models = load_models(weights, model_ids(weights))
-    landed = spread(_landed(spark, tables_dir).where(F.col("target").isNotNull() & (F.col("target") >= 0)))
+    landed = spread(_landed(spark, tables_dir).where(F.col("target").isNotNull() & (F.col("target") >= 0)),
+                    ["row_id"])
     binary = [m.model_id for m in models if tuple(m.classes) == (0, 1)]
     scored = scoring.score_many(landed, models, keep=["target"])
     truth = F.when(F.col("model_id").isin(*binary) if binary else F.lit(False),
