@@ -72,3 +72,48 @@ def test_retried_batch_replaces_its_lines(spark):
     lines = sorted(r[0] for r in spark.read.text(base + "/log").collect())
     assert lines == ["0", "1", "1"]
     assert [r[0] for r in prediction_lines(df).collect()] == ["1", "0"]
+
+
+def test_failed_output_stops_query_and_restart_repairs(spark):
+    from examflow.streaming import jobs
+    from examflow.streaming.topics import topic_stream
+    base = tempfile.mkdtemp(prefix="run-")
+    log, out = os.path.join(base, "log"), os.path.join(base, "fan")
+    model = LinearModel("m", (0, 1), (0.0, -1.0), (tuple([0.0] * 13), tuple([0.01] + [0.0] * 12)))
+    envelopes(spark, range(0, 4)).write.mode("append").parquet(log)
+
+    def start(writer):
+        env = jobs.dedupe_deliveries(topic_stream(spark, log, "exams.v1", "earliest", f"{out}/ck"))
+        return (jobs.scored_records(env, model).writeStream.foreachBatch(writer)
+                .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
+
+    good = jobs.fan_out_writer(f"{out}/t", f"{out}/l")
+
+    def failing(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/t/batch_id={batch_id}")
+        raise RuntimeError("log output unavailable")  # made up for the test: the second output fails
+
+    q = start(failing)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert q.exception() is not None
+    streams.drain(start(good))
+    table = spark.read.parquet(f"{out}/t")
+    assert sorted(r["offset"] for r in table.collect()) == [0, 1, 2, 3]
+    lines = sorted(int(r[0]) for r in spark.read.text(f"{out}/l").collect())
+    assert lines == sorted(r["prediction"] for r in table.collect())
+
+
+def test_running_counts_survive_restart(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    log, out = os.path.join(base, "log"), os.path.join(base, "counts")
+    # Made-up messages; one payload is junk so it is counted as quarantined.
+    envelopes(spark, range(0, 6)).write.mode("append").parquet(log)
+    streams.drain(streams.run_parse_counts(spark, log, f"{out}/c", f"{out}/ck"))
+    envelopes(spark, range(4, 9)).unionByName(envelopes(spark, [9], value="junk")).write.mode("append").parquet(log)
+    streams.drain(streams.run_parse_counts(spark, log, f"{out}/c", f"{out}/ck"))
+    got = {r["partition"]: (r["messages"], r["ok"], r["quarantined"])
+           for r in streams.latest_snapshot(spark, f"{out}/c").collect()}
+    assert got == {0: (4, 3, 1), 1: (3, 3, 0), 2: (3, 3, 0)}
