@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | None = None) -> DataFrame:
@@ -17,3 +18,18 @@ def spread(df: DataFrame, keys: list[str] | None = None, min_partitions: int | N
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def keep_present(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` are all non-null.
+
+    Written as a generator over an optional row instead of a filter: when
+    the columns are computed by a large expression (a model's margins, say),
+    a filter would be pushed below that projection with the expression
+    copied into it, once per reference, and evaluated again outside the
+    projection's shared sub-expressions. Here each value is computed once."""
+    ok = F.lit(True)
+    for c in columns:
+        ok = ok & F.col(c).isNotNull()
+    packed = F.when(ok, F.array(F.struct(*[F.col(c) for c in df.columns])))
+    return df.select(F.explode(packed).alias("__row")).select("__row.*")

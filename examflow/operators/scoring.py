@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examflow.functions import linear
+from examflow.operators.layout import keep_present
 from examflow.operators.models import LinearModel
 
 _MARGINS = "__margins"
@@ -59,6 +60,6 @@ def score_many(df: DataFrame, models: list[LinearModel], keep: list[str],
 def model_agreement(df: DataFrame, model_a: LinearModel, model_b: LinearModel) -> DataFrame:
     """Counts of (prediction_a, prediction_b) pairs over rows whose features
     are all finite."""
-    return (df.select(linear.predict(model_a).alias("prediction_a"), linear.predict(model_b).alias("prediction_b"))
-            .where(F.col("prediction_a").isNotNull() & F.col("prediction_b").isNotNull())
+    pairs = df.select(linear.predict(model_a).alias("prediction_a"), linear.predict(model_b).alias("prediction_b"))
+    return (keep_present(pairs, ["prediction_a", "prediction_b"])
             .groupBy("prediction_a", "prediction_b").agg(F.count(F.lit(1)).alias("n")))
