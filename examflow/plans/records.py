@@ -118,6 +118,50 @@ def score_sql(source: str, model_id: str, keep: str, features_sql: dict[str, str
 SCORED_WITH_COEFFICIENTS_SQL = score_sql("exam_landed", "exam_lr_l2_v2", "x.* EXCLUDE (__rk)")
 
 
+def _weights_pivot(where: str = "") -> str:
+    cols = ", ".join(
+        [f"COALESCE(max(CASE WHEN feature = 'intercept' THEN weight END), 0) AS w_intercept"]
+        + [f"COALESCE(max(CASE WHEN feature = '{f}' THEN weight END), 0) AS w_{f}" for f in FEATURES])
+    return f"SELECT model_id, class, {cols} FROM model_weights {where} GROUP BY model_id, class"
+
+
+_MARGIN = "w.w_intercept + " + " + ".join(f"w.w_{f} * CAST(x.{f} AS DOUBLE)" for f in FEATURES)
+_FINITE = " AND ".join(S.finite_expr(f) for f in FEATURES)
+
+HOLDOUT_ACCURACY_SQL = (
+    f"WITH w AS ({_weights_pivot()}), "
+    "k AS (SELECT model_id, min(class) = 0 AND max(class) = 1 AND count(*) = 2 AS is_binary FROM w GROUP BY model_id), "
+    f"x AS (SELECT *, row_number() OVER () AS __rk FROM exam_landed WHERE target IS NOT NULL AND target >= 0 AND {_FINITE}), "
+    f"m AS (SELECT x.__rk, w.model_id, w.class, {_MARGIN} AS margin FROM x, w), "
+    "best AS (SELECT __rk, model_id, first(class ORDER BY margin DESC, class ASC) AS prediction FROM m GROUP BY __rk, model_id), "
+    "j AS (SELECT best.model_id, best.prediction, CASE WHEN k.is_binary THEN CAST(x.target > 0 AS INTEGER) "
+    "ELSE x.target END AS truth FROM best JOIN x USING (__rk) JOIN k USING (model_id)) "
+    "SELECT k.model_id, count(j.prediction) AS n, "
+    "CAST(COALESCE(sum(CASE WHEN j.prediction = j.truth THEN 1 ELSE 0 END), 0) AS BIGINT) AS correct, "
+    "CASE WHEN count(j.prediction) = 0 THEN 0.0 ELSE sum(CASE WHEN j.prediction = j.truth THEN 1 ELSE 0 END) "
+    "/ count(j.prediction) END AS accuracy FROM k LEFT JOIN j USING (model_id) GROUP BY k.model_id"
+)
+
+MODEL_AGREEMENT_SQL = (
+    f"WITH w AS ({_weights_pivot()}), "
+    f"x AS (SELECT *, row_number() OVER () AS __rk FROM exam_landed WHERE {_FINITE}), "
+    f"m AS (SELECT x.__rk, w.model_id, w.class, {_MARGIN} AS margin FROM x, w "
+    "WHERE w.model_id IN ('exam_lr_v1', 'exam_lr_l2_v2')), "
+    "best AS (SELECT __rk, model_id, first(class ORDER BY margin DESC, class ASC) AS prediction FROM m GROUP BY __rk, model_id) "
+    "SELECT a.prediction AS prediction_a, b.prediction AS prediction_b, count(*) AS n FROM best a JOIN best b "
+    "ON a.__rk = b.__rk AND a.model_id = 'exam_lr_v1' AND b.model_id = 'exam_lr_l2_v2' GROUP BY 1, 2"
+)
+
+_V1_WEIGHTS = _weights_pivot("WHERE model_id = 'exam_lr_v1'")
+CLASS_PROBABILITIES_SQL = (
+    f"WITH w AS ({_V1_WEIGHTS}), "
+    f"x AS (SELECT *, row_number() OVER () AS __rk FROM exam_landed WHERE {_FINITE}), "
+    f"m AS (SELECT x.__rk, x.row_id, w.class, {_MARGIN} AS margin FROM x, w), "
+    "e AS (SELECT *, exp(margin - max(margin) OVER (PARTITION BY __rk)) AS ex FROM m) "
+    "SELECT row_id, class, ex / sum(ex) OVER (PARTITION BY __rk) AS probability FROM e"
+)
+
+
 def class_probabilities(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_v1") -> DataFrame:
     return scoring.class_probabilities(_landed(spark, tables_dir), _model(spark, tables_dir, model_id))
 
