@@ -153,6 +153,20 @@ MODEL_AGREEMENT_SQL = (
 )
 
 _V1_WEIGHTS = _weights_pivot("WHERE model_id = 'exam_lr_v1'")
+
+SCORED_BATCH_SQL = (
+    f"WITH w AS ({_V1_WEIGHTS}), "
+    "x AS (SELECT *, row_number() OVER () AS __rk FROM exam_landed), "
+    f"m AS (SELECT x.__rk, w.class, {_MARGIN} AS margin FROM x, w), "
+    "e AS (SELECT *, exp(margin - max(margin) OVER (PARTITION BY __rk)) AS ex FROM m), "
+    "p AS (SELECT __rk, first(class ORDER BY margin DESC, class ASC) AS prediction, "
+    "list(ex ORDER BY class) AS exs, sum(ex) AS total FROM e GROUP BY __rk) "
+    f"SELECT x.row_id, CASE WHEN {_FINITE} THEN p.prediction END AS prediction, "
+    f"CASE WHEN {_FINITE} THEN list_transform(p.exs, lambda v: v / p.total) END AS probability "
+    "FROM x JOIN p USING (__rk)"
+)
+
+EXPORTED_WEIGHTS_SQL = "SELECT model_id, class, feature, position, weight FROM model_weights"
 CLASS_PROBABILITIES_SQL = (
     f"WITH w AS ({_V1_WEIGHTS}), "
     f"x AS (SELECT *, row_number() OVER () AS __rk FROM exam_landed WHERE {_FINITE}), "
