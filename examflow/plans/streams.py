@@ -29,65 +29,75 @@ def table_log(tables_dir: str, name: str = "exam_messages") -> str:
 # ---- streaming queries -------------------------------------------------------
 
 def run_replay(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-               fmt: str = "parquet", trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+               fmt: str = "parquet", trigger: dict | None = None, dedupe_within: str | None = None,
+               source_options: dict | None = None) -> StreamingQuery:
     """Raw envelopes of the topic from its first message, each position once."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt), dedupe_within)
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within)
     return jobs.start_file_sink(jobs.envelope_text(env), output_path, checkpoint, trigger=trigger)
 
 
 def run_follow(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-               fmt: str = "parquet", trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+               fmt: str = "parquet", trigger: dict | None = None, dedupe_within: str | None = None,
+               source_options: dict | None = None) -> StreamingQuery:
     """Raw envelopes published after this checkpoint's first start."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "latest", checkpoint, fmt), dedupe_within)
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, "latest", checkpoint, fmt, options=source_options), dedupe_within)
     return jobs.start_file_sink(jobs.envelope_text(env), output_path, checkpoint, trigger=trigger)
 
 
 def run_landing(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
                 fmt: str = "parquet", sink_format: str = "parquet", trigger: dict | None = None,
-                dedupe_within: str | None = None) -> StreamingQuery:
+                dedupe_within: str | None = None, source_options: dict | None = None) -> StreamingQuery:
     """Parse every message of the topic from the earliest offset into the
     14 typed fields and land it once per position (unparsable messages
     land as all-null rows). Restarting with the same checkpoint continues
     where the last run stopped."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt), dedupe_within)
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within)
     return jobs.start_file_sink(jobs.parsed_records(env), output_path, checkpoint, fmt=sink_format, trigger=trigger)
 
 
 def run_scoring(spark: SparkSession, source: str, model: LinearModel, table_path: str, log_path: str,
                 checkpoint: str, topic: str = DEFAULT_TOPIC, fmt: str = "parquet", starting: str = "latest",
-                console: bool = True, trigger: dict | None = None, dedupe_within: str | None = None) -> StreamingQuery:
+                console: bool = True, trigger: dict | None = None, dedupe_within: str | None = None,
+               source_options: dict | None = None) -> StreamingQuery:
     """Score messages published after the first start; one foreachBatch
     feeds the console, the prediction table and the batch-keyed log from
     a single scoring of each micro-batch and a single checkpoint."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, starting, checkpoint, fmt), dedupe_within)
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options), dedupe_within)
     scored = jobs.scored_records(env, model)
     return (scored.writeStream.foreachBatch(jobs.fan_out_writer(table_path, log_path, console))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_console(spark: SparkSession, source: str, model: LinearModel, checkpoint: str, topic: str = DEFAULT_TOPIC,
-                fmt: str = "parquet", starting: str = "latest", trigger: dict | None = None) -> StreamingQuery:
+                fmt: str = "parquet", starting: str = "latest", trigger: dict | None = None,
+                source_options: dict | None = None) -> StreamingQuery:
     """Each micro-batch's predictions on the console, cells untruncated."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, starting, checkpoint, fmt))
+    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options))
     return (jobs.scored_records(env, model).writeStream.format("console").option("truncate", "false")
             .option("numRows", 1000).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_parse_counts(spark: SparkSession, source: str, output_path: str, checkpoint: str,
-                     topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+                     topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None,
+                     source_options: dict | None = None) -> StreamingQuery:
     """Running messages / ok / quarantined per partition in checkpointed
     state; each micro-batch publishes the updated counts."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt))
+    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options))
     counts = jobs.partition_counts(jobs.message_status(env))
     return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_class_counts(spark: SparkSession, source: str, model: LinearModel, output_path: str, checkpoint: str,
-                     topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None) -> StreamingQuery:
+                     topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None,
+                     source_options: dict | None = None) -> StreamingQuery:
     """Running counts of predicted classes (null included) in checkpointed state."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt))
+    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options))
     counts = jobs.prediction_counts(jobs.scored_records(env, model))
     return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

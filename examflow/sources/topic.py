@@ -18,6 +18,13 @@ from examflow.spec import DEFAULT_TOPIC, ENVELOPE_SCHEMA
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
 
+def _from_kafka(df: DataFrame) -> DataFrame:
+    """Kafka's columns under the envelope names (``timestampType`` becomes
+    ``timestamp_type``)."""
+    return df.select("offset", "topic", "partition", "timestamp",
+                     F.col("timestampType").alias("timestamp_type"), "key", "value")
+
+
 def read_topic_stream(spark: SparkSession, source: str, topic: str = DEFAULT_TOPIC,
                       starting_offsets: str = "earliest", fmt: str = "parquet",
                       max_files_per_trigger: int | None = None,
@@ -31,7 +38,7 @@ def read_topic_stream(spark: SparkSession, source: str, topic: str = DEFAULT_TOP
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
               .options(**opts).load())
-        return df.select(*ENVELOPE_COLUMNS)
+        return _from_kafka(df)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(fmt).options(**opts)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -45,7 +52,7 @@ def read_topic_batch(spark: SparkSession, source: str, topic: str | None = DEFAU
     if fmt == "kafka":
         df = (spark.read.format("kafka").option("kafka.bootstrap.servers", source)
               .option("subscribe", topic).options(**opts).load())
-        return df.select(*ENVELOPE_COLUMNS)
+        return _from_kafka(df)
     df = spark.read.schema(ENVELOPE_SCHEMA).format(fmt).options(**opts).load(source)
     return df.where(F.col("topic") == F.lit(topic)) if topic else df
 

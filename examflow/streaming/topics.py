@@ -38,12 +38,14 @@ def first_start_offsets(spark: SparkSession, source: str, topic: str, checkpoint
 
 def topic_stream(spark: SparkSession, source: str, topic: str = DEFAULT_TOPIC, starting: str = "earliest",
                  checkpoint: str | None = None, fmt: str = "parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """Envelopes of ``topic`` from ``earliest`` or from ``latest`` (the log
-    end at this checkpoint's first start)."""
+    end at this checkpoint's first start). ``options`` pass to the source,
+    e.g. ``maxOffsetsPerTrigger`` or ``minPartitions`` for Kafka."""
     if fmt == "kafka":
-        return read_topic_stream(spark, source, topic, starting, fmt)
-    stream = read_topic_stream(spark, source, topic, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+        return read_topic_stream(spark, source, topic, starting, fmt, options=options)
+    stream = read_topic_stream(spark, source, topic, fmt=fmt, max_files_per_trigger=max_files_per_trigger,
+                               options=options)
     if starting == "latest":
         if checkpoint is None:
             raise ValueError("a latest start needs the query's checkpoint")

@@ -117,3 +117,14 @@ def test_running_counts_survive_restart(spark):
     got = {r["partition"]: (r["messages"], r["ok"], r["quarantined"])
            for r in streams.latest_snapshot(spark, f"{out}/c").collect()}
     assert got == {0: (4, 3, 1), 1: (3, 3, 0), 2: (3, 3, 0)}
+
+
+def test_kafka_columns_map_to_the_envelope(spark):
+    from examflow.sources.topic import ENVELOPE_COLUMNS, _from_kafka
+    # The column layout Spark's Kafka source yields (made-up values; no broker here).
+    kafka = spark.createDataFrame(
+        [(b"k", b"v", "exams.v1", 3, 42, None, 0)],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int")
+    env = _from_kafka(kafka)
+    assert env.columns == ENVELOPE_COLUMNS
+    assert [f.dataType for f in env.schema.fields] == [f.dataType for f in ENVELOPE_SCHEMA.fields]
