@@ -127,3 +127,20 @@ def test_saved_spark_model_reloads(spark, tables_dir):
     fitted.write().overwrite().save(path)
     again = LinearModel.load_spark(path, "m")
     assert again == LinearModel.from_spark(fitted, "m")
+
+
+def test_holdout_predictions_match_exact_maximiser(spark, tables_dir):
+    from examflow.plans.records import train_holdout_model
+    out = train_holdout_model(spark, tables_dir).cache()
+    landed = training.filter_trainable(spark.read.parquet(f"{tables_dir}/exam_landed.parquet"))
+    train_ids = out.where(F.col("split") == "train").select("row_id")
+    exact = LinearModel.from_spark(
+        training.fit_logistic(landed.join(train_ids.distinct(), "row_id", "left_semi"), max_iter=5000, tol=1e-14), "e")
+    test = out.where(F.col("split") == "test")
+    mine = {r["row_id"]: r["prediction"] for r in test.collect()}
+    theirs = {r["row_id"]: r["prediction"] for r in
+              scoring.score(landed.join(test.select("row_id").distinct(), "row_id", "left_semi"), exact).collect()}
+    agree = sum(1 for k in mine if mine[k] == theirs[k]) / len(mine)
+    assert agree >= 0.99
+    n = out.count()
+    assert abs(train_ids.count() / n - 0.8) <= 4 * (0.16 / n) ** 0.5
