@@ -13,7 +13,7 @@ from examflow.functions.cleaning import (
     defaults_field, double_or_default, encode_field, fails_field, flag_to_int,
     int_or_default,
 )
-from examflow.spec import CATEGORY, DOUBLE, EXAM_RECORD, FLAG, INT, RecordSpec
+from examflow.spec import CATEGORY, EXAM_RECORD, FLAG, INT, RecordSpec
 
 
 def encode_records(raw: DataFrame, spec: RecordSpec = EXAM_RECORD,
@@ -138,5 +138,5 @@ def encode_label(raw: DataFrame, spec: RecordSpec = EXAM_RECORD) -> DataFrame:
 __all__ = [
     "encode_records", "clean_integer_fields", "clean_double_fields", "decode_flags",
     "map_category_codes", "rename_raw_columns", "select_record", "unmapped_category_values",
-    "validate_raw", "validation_reasons", "split_valid", "count_defaulted_fields", "encode_label", "DOUBLE",
+    "validate_raw", "validation_reasons", "split_valid", "count_defaulted_fields", "encode_label",
 ]

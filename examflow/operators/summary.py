@@ -94,6 +94,3 @@ def duplicate_groups(df: DataFrame, columns: list[str]) -> DataFrame:
     combines map-side, so a hot group costs no more than a cold one."""
     return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
-
-
-

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examflow.functions import linear
-from examflow.functions.payloads import is_corrupt, parse_payload, payload_text, quarantine_reason
+from examflow.functions.payloads import parse_payload, payload_text, quarantine_reason
 from examflow.operators.messages import POSITION
 from examflow.operators.models import LinearModel
 from examflow.sinks.files import prediction_lines
@@ -107,4 +107,4 @@ def prediction_counts(scored: DataFrame) -> DataFrame:
 
 __all__ = ["dedupe_deliveries", "envelope_text", "parsed_records", "scored_records", "message_status",
            "start_file_sink", "write_batch_log", "fan_out_writer", "snapshot_writer", "partition_counts",
-           "prediction_counts", "is_corrupt"]
+           "prediction_counts"]

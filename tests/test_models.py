@@ -2,8 +2,6 @@
 probabilities, and fits checked against their optimality conditions."""
 
 import numpy as np
-import pytest
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from examflow.functions import linear
