@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from examflow.functions.prediction_text import whole_class
 from examflow.operators.layout import keep_present
+from examflow.sources.fs import location_bytes
 
 
 def prediction_lines(df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
@@ -26,15 +27,6 @@ def write_predictions(df: DataFrame, path: str, prediction_col: str = "predictio
     prediction_lines(df, prediction_col).write.mode("overwrite").text(path)
 
 
-def location_bytes(spark: SparkSession, location: str) -> int:
-    """Total bytes under a folder, from one file-system content summary
-    (a metadata call; no file is opened)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(path).getLength())
-
-
 def table_location(spark: SparkSession, table: str) -> tuple[str, str]:
     """(location, provider) of a file-based catalog table."""
     info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.functions.payloads import json_payload
+from examflow.sources.fs import path_exists
 from examflow.sources.topic import ENVELOPE_COLUMNS
 from examflow.spec import DEFAULT_TOPIC, EXAM_RECORD, RecordSpec
 
@@ -37,12 +38,9 @@ def publish(messages: DataFrame, target: str, topic: str = DEFAULT_TOPIC, fmt: s
          .option("kafka.bootstrap.servers", target).option("topic", topic).save())
         return
     spark: SparkSession = messages.sparkSession
-    try:
-        end = spark.read.parquet(target).agg(F.max("offset")).first()[0]
-    except Exception as exc:  # an empty log
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) and "UNABLE_TO_INFER" not in str(exc):
-            raise
-        end = None
+    end = None
+    if path_exists(spark, target):
+        end = spark.read.schema("offset bigint").format(fmt).load(target).agg(F.max("offset")).first()[0]
     base = (end + 1) if end is not None else 0
     envelopes = messages.select(
         (F.monotonically_increasing_id() + F.lit(base)).alias("offset"), F.lit(topic).alias("topic"),

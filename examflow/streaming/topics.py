@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.sources.fs import path_exists
 from examflow.sources.topic import log_end_offsets, read_topic_stream
 from examflow.spec import DEFAULT_TOPIC
 
@@ -24,12 +25,9 @@ def first_start_offsets(spark: SparkSession, source: str, topic: str, checkpoint
     """The per-partition start saved at the first start, or the current log
     end (then saved) when this checkpoint has never started."""
     path = _start_file(checkpoint)
-    try:
+    if path_exists(spark, path):
         rows = spark.read.schema("partition int, offset bigint").json(path).collect()
         return {int(r["partition"]): int(r["offset"]) for r in rows}
-    except Exception as exc:  # first start: nothing saved yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     ends = log_end_offsets(spark, source, topic, fmt)
     data = [(p, o) for p, o in sorted(ends.items())]
     spark.createDataFrame(data, "partition int, offset bigint").coalesce(1).write.mode("errorifexists").json(path)
