@@ -36,3 +36,15 @@ def test_landing_as_header_csv_parts(spark, tables_dir):
     as_csv = read_csv(spark, f"{out}/csv", schema)
     as_pq = spark.read.parquet(f"{out}/pq").select(*schema.names)
     assert bag(as_csv.collect()) == bag(as_pq.collect())
+
+
+def test_publish_returns_one_parsable_message_per_raw_row(spark, tables_dir):
+    import json
+    from examflow.plans.exams import encode_exam_records, publish_exam_messages
+    sent = publish_exam_messages(spark, tables_dir, target=tempfile.mkdtemp(prefix="run-") + "/topic").collect()
+    encoded = encode_exam_records(spark, tables_dir).collect()
+    assert len(sent) == len(encoded)
+    assert all(r["topic"] == "exams.v1" for r in sent)
+    parsed = [(r["exam_id"], *[json.loads(r["value_text"])[f] for f in RECORD_FIELDS]) for r in sent]
+    assert bag(parsed) == bag(encoded)
+    assert all(list(json.loads(r["value_text"])) == RECORD_FIELDS for r in sent)
