@@ -58,6 +58,7 @@ def category_code(c: Column | str, codes: dict[str, int], default: int = -1) ->
 
 
 def category_is_known(c: Column | str, codes: dict[str, int]) -> Column:
+    """True when the text is one of the mapping's keys."""
     return F.coalesce(_col(c).isin(*codes.keys()), F.lit(False))
 
 

@@ -37,6 +37,7 @@ def margins(model: "LinearModel", features: list[Column] | None = None) -> list[
 
 
 def features_finite(model: "LinearModel", features: list[Column] | None = None) -> Column:
+    """True when every feature is non-null and finite."""
     ok = F.lit(True)
     for x in _xs(model, features):
         ok = ok & is_finite(x)

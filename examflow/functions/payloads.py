@@ -24,10 +24,12 @@ def payload_text(value: Column) -> Column:
 
 
 def is_valid_utf8(value: Column) -> Column:
+    """True when the payload bytes are valid UTF-8."""
     return F.is_valid_utf8(value.cast("string"))
 
 
 def is_empty(value: Column) -> Column:
+    """True when the payload is null or zero bytes."""
     return value.isNull() | (F.length(value) == 0)
 
 
@@ -75,6 +77,7 @@ def parse_payload(value: Column, spec: RecordSpec = EXAM_RECORD, with_label: boo
 
 
 def field_names(spec: RecordSpec = EXAM_RECORD, with_label: bool = True) -> list[str]:
+    """The record's field names, with or without the label."""
     return [f.name for f in spec.schema(with_label).fields]
 
 

@@ -16,6 +16,7 @@ def clean_line(text: Column) -> Column:
 
 
 def is_header_line(text: Column) -> Column:
+    """True for the header line ``prediction`` (any case)."""
     return F.lower(clean_line(text)) == F.lit("prediction")
 
 

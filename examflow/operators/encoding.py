@@ -41,6 +41,7 @@ def clean_double_fields(raw: DataFrame, columns: list[str], keep: list[str] | No
 
 def decode_flags(raw: DataFrame, spec: RecordSpec = EXAM_RECORD,
                  keep: list[str] | None = None) -> DataFrame:
+    """Flag fields as 0/1 (``keep`` columns in front)."""
     keep = list(keep or [])
     return raw.select(*keep, *[flag_to_int(f.source).alias(f.name)
                                for f in spec.fields if f.rule == FLAG])
@@ -48,6 +49,7 @@ def decode_flags(raw: DataFrame, spec: RecordSpec = EXAM_RECORD,
 
 def map_category_codes(raw: DataFrame, spec: RecordSpec = EXAM_RECORD,
                        keep: list[str] | None = None) -> DataFrame:
+    """Category fields as codes (``keep`` columns in front)."""
     keep = list(keep or [])
     return raw.select(*keep, *[encode_field(f).alias(f.name)
                                for f in spec.fields if f.rule == CATEGORY])
@@ -131,6 +133,7 @@ def count_defaulted_fields(raw: DataFrame, spec: RecordSpec = EXAM_RECORD) -> Da
 
 
 def encode_label(raw: DataFrame, spec: RecordSpec = EXAM_RECORD) -> DataFrame:
+    """The label column encoded in place."""
     f = spec.get(spec.label)
     return raw.withColumn(spec.label, encode_field(f))
 

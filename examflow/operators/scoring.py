@@ -20,6 +20,7 @@ def score(df: DataFrame, model: LinearModel, prediction_col: str = "prediction")
 
 
 def with_margins(df: DataFrame, model: LinearModel) -> DataFrame:
+    """Adds the feature-finite flag and the margin array of a model."""
     return df.select("*", linear.features_finite(model).alias(_FINITE),
                      F.array(*linear.margins(model)).alias(_MARGINS))
 

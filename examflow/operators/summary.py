@@ -42,6 +42,7 @@ def class_distribution(df: DataFrame, class_col, name: str, group_cols: list[str
 
 def prediction_distribution(scored: DataFrame, group_cols: list[str] | None = None,
                             prediction_col: str = "prediction") -> DataFrame:
+    """Per group: rows per whole-number predicted class and their share of the group."""
     return class_distribution(scored, whole_class(F.col(prediction_col)), "prediction", group_cols)
 
 
@@ -63,6 +64,7 @@ def log_predictions(lines: DataFrame, text_col: str = "text", keep: list[str] |
 
 
 def log_class_counts(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """Prediction log lines per class, ascending."""
     return (log_predictions(lines, text_col).groupBy("prediction")
             .agg(F.count(F.lit(1)).alias("n")).orderBy("prediction"))
 

@@ -34,6 +34,7 @@ def trainable_condition(features: list[str] | None = None, label: str = LABEL) -
 
 
 def filter_trainable(df: DataFrame, features: list[str] | None = None, label: str = LABEL) -> DataFrame:
+    """Rows whose features are finite and whose label is non-null and >= 0."""
     return df.where(trainable_condition(features, label))
 
 
@@ -87,6 +88,7 @@ def split_train_test(df: DataFrame, key_col: str | None = "row_id", weights=(0.8
 
 @contextmanager
 def persisted(df: DataFrame):
+    """Persist (memory and disk) for the duration of a block."""
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df

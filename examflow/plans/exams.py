@@ -31,6 +31,8 @@ ENCODED_EXAMS_SQL = (
 
 
 def clean_integer_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The integer fields of each raw exam, truncated toward zero; 0 for missing, non-finite or out-of-
+    range values."""
     return encoding.clean_integer_fields(read_table(spark, tables_dir, RAW), keep=["exam_id"])
 
 
@@ -42,6 +44,7 @@ CLEAN_INTEGER_FIELDS_SQL = (
 
 
 def clean_double_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decimal raw fields as doubles; null and NaN become 0.0, infinities stay."""
     return encoding.clean_double_fields(read_table(spark, tables_dir, RAW), DOUBLE_COLUMNS, keep=["exam_id"])
 
 
@@ -51,6 +54,7 @@ CLEAN_DOUBLE_FIELDS_SQL = (
 
 
 def decode_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fasting-sugar and exercise-angina flags as 0/1."""
     return encoding.decode_flags(read_table(spark, tables_dir, RAW), keep=["exam_id"])
 
 
@@ -62,6 +66,7 @@ DECODED_FLAGS_SQL = (
 
 
 def map_category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five category texts as codes by exact match; anything else is -1."""
     return encoding.map_category_codes(read_table(spark, tables_dir, RAW), keep=["exam_id"])
 
 
@@ -73,6 +78,8 @@ CATEGORY_CODES_SQL = (
 
 
 def unmapped_category_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw category values outside the code mappings, with their row counts: the spelling variants to
+    map next."""
     return encoding.unmapped_category_values(read_table(spark, tables_dir, RAW))
 
 
@@ -109,6 +116,7 @@ VALIDATED_EXAMS_SQL = (
 
 
 def count_defaulted_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per encoded field: raw rows that fall back to the default, and their share."""
     return encoding.count_defaulted_fields(read_table(spark, tables_dir, RAW))
 
 
@@ -120,6 +128,7 @@ DEFAULTED_FIELD_COUNTS_SQL = " UNION ALL ".join(
 
 
 def rename_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw export under the record's column names, values unchanged."""
     return encoding.rename_raw_columns(read_table(spark, tables_dir, RAW))
 
 

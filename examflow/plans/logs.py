@@ -16,10 +16,12 @@ def read_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_prediction_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction log lines per class, ascending."""
     return summary.log_class_counts(read_table(spark, tables_dir, LOG))
 
 
 def summarize_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per class: lines, share of all counted lines and the printable summary line."""
     return summary.log_summary(read_table(spark, tables_dir, LOG))
 
 

@@ -34,6 +34,7 @@ def _model(spark, tables_dir, model_id) -> LinearModel:
 # ---- preparation -----------------------------------------------------------
 
 def select_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 13 features and the label of landed records, in feature order."""
     return encoding.select_record(_landed(spark, tables_dir))
 
 
@@ -41,6 +42,7 @@ SELECTED_FEATURES_SQL = f"SELECT {', '.join(RECORD_FIELDS)} FROM exam_landed"
 
 
 def assemble_feature_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed record's features as one array in feature order (null when a feature is null)."""
     return _landed(spark, tables_dir).select("row_id", training.assemble_array().alias("features"), "target")
 
 
@@ -51,6 +53,7 @@ FEATURE_VECTORS_SQL = (
 
 
 def filter_trainable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records a model can be trained on; the rows left out are counted in the log."""
     landed = _landed(spark, tables_dir)
     counts = training.count_left_out(landed)
     log.info("trainable rows: %(kept)d kept, %(left_out)d left out", counts)
@@ -62,6 +65,7 @@ TRAINABLE_ROWS_SQL = f"SELECT * FROM exam_landed WHERE {_TRAINABLE}"
 
 
 def split_train_test(spark: SparkSession, tables_dir: str, weights=(0.8, 0.2), seed: int = 42) -> DataFrame:
+    """A repeatable 80/20 train/test assignment of every landed row."""
     return training.split_train_test(_landed(spark, tables_dir), "row_id", weights, seed).select("row_id", "split")
 
 
@@ -72,6 +76,7 @@ TRAIN_TEST_SPLIT_SQL = (
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records per target class, null included, to see class skew before training."""
     return summary.class_distribution(_landed(spark, tables_dir), "target", "target", keep_null_class=True)
 
 
@@ -81,6 +86,7 @@ LABEL_BALANCE_SQL = (
 
 
 def duplicate_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of landed records with equal values (resent messages) and their sizes."""
     return summary.duplicate_groups(_landed(spark, tables_dir), RECORD_FIELDS)
 
 
@@ -93,6 +99,7 @@ DUPLICATE_RECORDS_SQL = (
 # ---- scoring with stored models --------------------------------------------
 
 def score_with_coefficients(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_l2_v2") -> DataFrame:
+    """Landed records with a stored model's predicted class, computed as a column expression."""
     return scoring.score(_landed(spark, tables_dir), _model(spark, tables_dir, model_id))
 
 
@@ -177,6 +184,7 @@ CLASS_PROBABILITIES_SQL = (
 
 
 def class_probabilities(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_v1") -> DataFrame:
+    """Long form: each scorable landed record's probability of each class of a stored model."""
     return scoring.class_probabilities(_landed(spark, tables_dir), _model(spark, tables_dir, model_id))
 
 
@@ -209,6 +217,7 @@ SCORED_RAW_EXAMS_SQL = score_sql("exam_raw", "exam_lr_v1", "x.exam_id", _encoded
 
 
 def predicted_class_shares(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_v1") -> DataFrame:
+    """Share of raw exams a stored model predicts in each class: encode, score, count, divide."""
     scored = score_raw_exams(spark, tables_dir, model_id)
     return summary.class_distribution(scored, "prediction", "prediction")
 
@@ -246,6 +255,7 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_agreement(spark: SparkSession, tables_dir: str, model_a: str = "exam_lr_v1",
                     model_b: str = "exam_lr_l2_v2") -> DataFrame:
+    """How two stored models' predictions pair up on the same landed records."""
     return scoring.model_agreement(_landed(spark, tables_dir), _model(spark, tables_dir, model_a),
                                    _model(spark, tables_dir, model_b))
 
@@ -300,6 +310,7 @@ def fit_multinomial_logistic(spark: SparkSession, tables_dir: str, model_id: str
 
 
 def fit_binary_logistic(spark: SparkSession, tables_dir: str, model_id: str = "exam_bin_fit") -> DataFrame:
+    """A two-class fit of target > 0 on the trainable rows, as a weight table (class 0 all zero)."""
     model = training.fit_binary(_trainable(spark, tables_dir), model_id, max_iter=1000, tol=1e-12)
     return model.to_weights(spark)
 

@@ -111,6 +111,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def drain(query: StreamingQuery) -> None:
+    """Wait for a query to finish and raise its error, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
@@ -119,18 +120,21 @@ def drain(query: StreamingQuery) -> None:
 # ---- drained jobs over the exam_messages table --------------------------------
 
 def replay_topic_earliest(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The topic's envelopes from its first message, each position once, drained."""
     out = work_dir(spark, "replay")
     drain(run_replay(spark, table_log(tables_dir), f"{out}/data", f"{out}/checkpoint", topic))
     return spark.read.parquet(f"{out}/data").select("partition", "offset", "timestamp", "key", "value_text")
 
 
 def land_exam_stream(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The topic landed as typed records from its first message, each position once, drained."""
     out = work_dir(spark, "landing")
     drain(run_landing(spark, table_log(tables_dir), f"{out}/data", f"{out}/checkpoint", topic))
     return spark.read.parquet(f"{out}/data").select("partition", "offset", *RECORD_FIELDS)
 
 
 def stream_parse_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Running per-partition counts of messages, usable records and quarantined messages, drained."""
     out = work_dir(spark, "parse_counts")
     drain(run_parse_counts(spark, table_log(tables_dir), f"{out}/counts", f"{out}/checkpoint", topic))
     return latest_snapshot(spark, f"{out}/counts").select("partition", "messages", "ok", "quarantined")
@@ -138,6 +142,7 @@ def stream_parse_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAU
 
 def stream_class_counts(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_l2_v2",
                         topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Running counts of a stored model's predicted classes over the topic, drained."""
     model = LinearModel.from_weights(read_table(spark, tables_dir, "model_weights"), model_id)
     out = work_dir(spark, "class_counts")
     drain(run_class_counts(spark, table_log(tables_dir), model, f"{out}/counts", f"{out}/checkpoint", topic))

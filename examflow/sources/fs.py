@@ -13,6 +13,7 @@ def _fs_path(spark: SparkSession, location: str):
 
 
 def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists."""
     fs, path = _fs_path(spark, location)
     return bool(fs.exists(path))
 

@@ -46,6 +46,7 @@ def scored_records(envelopes: DataFrame, model: LinearModel) -> DataFrame:
 
 
 def message_status(envelopes: DataFrame) -> DataFrame:
+    """partition, offset and status (``ok`` / ``quarantined``) of each message."""
     p = parse_payload(F.col("value"), EXAM_RECORD, True)
     reason = quarantine_reason(F.col("__p"), RECORD_FIELDS, ["oldpeak"])
     return envelopes.select("partition", "offset", p.alias("__p")).select(
@@ -95,6 +96,7 @@ def snapshot_writer(path: str):
 
 
 def partition_counts(status: DataFrame) -> DataFrame:
+    """Per partition: messages, ok and quarantined."""
     return status.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("status") == "ok", 1).otherwise(0)).cast("bigint").alias("ok"),
@@ -102,6 +104,7 @@ def partition_counts(status: DataFrame) -> DataFrame:
 
 
 def prediction_counts(scored: DataFrame) -> DataFrame:
+    """Rows per predicted class (null included)."""
     return scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
