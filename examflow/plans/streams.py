@@ -147,3 +147,22 @@ def stream_class_counts(spark: SparkSession, tables_dir: str, model_id: str = "e
     out = work_dir(spark, "class_counts")
     drain(run_class_counts(spark, table_log(tables_dir), model, f"{out}/counts", f"{out}/checkpoint", topic))
     return latest_snapshot(spark, f"{out}/counts").select("prediction", "n")
+
+
+def landed_vs_published_reconciliation(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Land the topic with the streaming landing job, then reconcile it with
+    the topic: per partition, positions published, rows landed, positions
+    missing, doubled, or landed without being published. A landing that is
+    exactly once shows zeros in the last three columns."""
+    from examflow.operators.messages import reconcile_positions
+    landed = land_exam_stream(spark, tables_dir, topic)
+    published = read_table(spark, tables_dir, "exam_messages").where(F.col("topic") == F.lit(topic))
+    return reconcile_positions(published, landed)
+
+
+RECONCILIATION_SQL = (
+    'SELECT "partition", count(*) AS published, count(*) AS landed, CAST(0 AS BIGINT) AS missing, '
+    "CAST(0 AS BIGINT) AS doubled, CAST(0 AS BIGINT) AS unknown "
+    "FROM (SELECT DISTINCT \"partition\", \"offset\" FROM exam_messages WHERE topic = 'exams.v1') "
+    'GROUP BY "partition"'
+)

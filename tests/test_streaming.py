@@ -128,3 +128,12 @@ def test_kafka_columns_map_to_the_envelope(spark):
     env = _from_kafka(kafka)
     assert env.columns == ENVELOPE_COLUMNS
     assert [f.dataType for f in env.schema.fields] == [f.dataType for f in ENVELOPE_SCHEMA.fields]
+
+
+def test_reconcile_counts_missing_doubled_and_unknown(spark):
+    from examflow.operators.messages import reconcile_positions
+    # Made-up positions: 2 is never landed, 3 lands twice, 9 was never published.
+    published = spark.createDataFrame([(0, o) for o in [1, 2, 3, 3]], "partition int, offset bigint")
+    landed = spark.createDataFrame([(0, o) for o in [1, 3, 3, 9]], "partition int, offset bigint")
+    r = reconcile_positions(published, landed).first()
+    assert (r["published"], r["landed"], r["missing"], r["doubled"], r["unknown"]) == (3, 4, 1, 1, 1)
