@@ -33,7 +33,7 @@ def run_replay(spark: SparkSession, source: str, output_path: str, checkpoint: s
                source_options: dict | None = None) -> StreamingQuery:
     """Raw envelopes of the topic from its first message, each position once."""
     env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within)
+        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within, fmt)
     return jobs.start_file_sink(jobs.envelope_text(env), output_path, checkpoint, trigger=trigger)
 
 
@@ -42,7 +42,7 @@ def run_follow(spark: SparkSession, source: str, output_path: str, checkpoint: s
                source_options: dict | None = None) -> StreamingQuery:
     """Raw envelopes published after this checkpoint's first start."""
     env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "latest", checkpoint, fmt, options=source_options), dedupe_within)
+        topic_stream(spark, source, topic, "latest", checkpoint, fmt, options=source_options), dedupe_within, fmt)
     return jobs.start_file_sink(jobs.envelope_text(env), output_path, checkpoint, trigger=trigger)
 
 
@@ -54,7 +54,7 @@ def run_landing(spark: SparkSession, source: str, output_path: str, checkpoint:
     land as all-null rows). Restarting with the same checkpoint continues
     where the last run stopped."""
     env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within)
+        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within, fmt)
     return jobs.start_file_sink(jobs.parsed_records(env), output_path, checkpoint, fmt=sink_format, trigger=trigger)
 
 
@@ -66,7 +66,7 @@ def run_scoring(spark: SparkSession, source: str, model: LinearModel, table_path
     feeds the console, the prediction table and the batch-keyed log from
     a single scoring of each micro-batch and a single checkpoint."""
     env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options), dedupe_within)
+        topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options), dedupe_within, fmt)
     scored = jobs.scored_records(env, model)
     return (scored.writeStream.foreachBatch(jobs.fan_out_writer(table_path, log_path, console))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
@@ -76,7 +76,8 @@ def run_console(spark: SparkSession, source: str, model: LinearModel, checkpoint
                 fmt: str = "parquet", starting: str = "latest", trigger: dict | None = None,
                 source_options: dict | None = None) -> StreamingQuery:
     """Each micro-batch's predictions on the console, cells untruncated."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options))
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options), fmt=fmt)
     return (jobs.scored_records(env, model).writeStream.format("console").option("truncate", "false")
             .option("numRows", 1000).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -87,7 +88,8 @@ def run_parse_counts(spark: SparkSession, source: str, output_path: str, checkpo
                      source_options: dict | None = None) -> StreamingQuery:
     """Running messages / ok / quarantined per partition in checkpointed
     state; each micro-batch publishes the updated counts."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options))
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), fmt=fmt)
     counts = jobs.partition_counts(jobs.message_status(env))
     return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
@@ -97,7 +99,8 @@ def run_class_counts(spark: SparkSession, source: str, model: LinearModel, outpu
                      topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None,
                      source_options: dict | None = None) -> StreamingQuery:
     """Running counts of predicted classes (null included) in checkpointed state."""
-    env = jobs.dedupe_deliveries(topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options))
+    env = jobs.dedupe_deliveries(
+        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), fmt=fmt)
     counts = jobs.prediction_counts(jobs.scored_records(env, model))
     return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())

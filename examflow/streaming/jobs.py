@@ -15,12 +15,24 @@ from examflow.sinks.files import prediction_lines
 from examflow.spec import EXAM_RECORD, FEATURES, RECORD_FIELDS
 
 
-def dedupe_deliveries(envelopes: DataFrame, within: str | None = None) -> DataFrame:
-    """One row per log position. Without ``within`` the state keeps every
-    position seen (exact); with it, positions are forgotten once the
-    event-time watermark passes ``within`` (bounded state, for sources whose
-    repeats arrive close together)."""
-    if within:
+def dedupe_deliveries(envelopes: DataFrame, within: str | None = None, fmt: str = "parquet",
+                      mode: str | None = None) -> DataFrame:
+    """One row per log position.
+
+    ``mode`` is ``exact`` (state keeps every position seen), ``within``
+    (positions forgotten once the event-time watermark passes ``within``;
+    bounded state, safe when the delay exceeds the largest lateness) or
+    ``none``. By default a file log is de-duplicated exactly, and a Kafka
+    topic not at all: one query never receives a Kafka offset twice (offset
+    ranges are checkpointed and a re-run batch replays the same range into
+    idempotent sinks), so no state is needed."""
+    if mode is None:
+        mode = "within" if within else ("none" if fmt == "kafka" else "exact")
+    if mode == "none":
+        return envelopes
+    if mode == "within":
+        if not within:
+            raise ValueError("mode 'within' needs a delay")
         return envelopes.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(POSITION)
     return envelopes.dropDuplicates(POSITION)
 

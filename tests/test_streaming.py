@@ -137,3 +137,12 @@ def test_reconcile_counts_missing_doubled_and_unknown(spark):
     landed = spark.createDataFrame([(0, o) for o in [1, 3, 3, 9]], "partition int, offset bigint")
     r = reconcile_positions(published, landed).first()
     assert (r["published"], r["landed"], r["missing"], r["doubled"], r["unknown"]) == (3, 4, 1, 1, 1)
+
+
+def test_dedupe_mode_follows_the_transport(spark):
+    from examflow.streaming.jobs import dedupe_deliveries
+    # Made-up envelopes: offset 1 is delivered twice.
+    df = envelopes(spark, [0, 1, 1, 2])
+    assert dedupe_deliveries(df, fmt="parquet").count() == 3
+    assert dedupe_deliveries(df, fmt="kafka").count() == 4
+    assert dedupe_deliveries(df, fmt="kafka", mode="exact").count() == 3
