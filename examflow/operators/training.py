@@ -9,6 +9,7 @@ every iteration.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -97,24 +98,33 @@ def persisted(df: DataFrame):
 
 
 def fit_logistic(train: DataFrame, label: str = LABEL, features: list[str] | None = None,
-                 family: str = "multinomial", reg_param: float = 0.0, standardization: bool = True,
-                 max_iter: int = 100, tol: float = 1e-6, weight_col: str | None = None):
+                 family: str = "multinomial", reg_param: float | Callable[[int], float] = 0.0,
+                 standardization: bool = True, max_iter: int = 100, tol: float = 1e-6,
+                 weight_col: str | None = None):
     """Spark ML logistic regression on the raw feature columns; returns the
-    fitted ``LogisticRegressionModel``."""
+    fitted ``LogisticRegressionModel``. ``reg_param`` may be a function of
+    the row count n: the persisted training set is then counted first,
+    which also fills the cache the fit reads, so n costs no extra scan."""
     feats = list(features or FEATURES)
     data = assemble_vectors(train.select(*feats, F.col(label).cast("double").alias("__label"),
                                          *([weight_col] if weight_col else [])), feats)
-    lr = LogisticRegression(featuresCol="features", labelCol="__label", family=family, regParam=reg_param,
-                            elasticNetParam=0.0, standardization=standardization, maxIter=max_iter, tol=tol,
-                            fitIntercept=True)
+    lr = LogisticRegression(featuresCol="features", labelCol="__label", family=family,
+                            regParam=0.0 if callable(reg_param) else reg_param, elasticNetParam=0.0,
+                            standardization=standardization, maxIter=max_iter, tol=tol, fitIntercept=True)
     if weight_col:
         lr = lr.setWeightCol(weight_col)
     with persisted(data.select("features", "__label", *([weight_col] if weight_col else []))) as d:
+        if callable(reg_param):
+            n = d.count()
+            if n == 0:
+                raise ValueError("no trainable rows")
+            lr = lr.setRegParam(reg_param(n))
         return lr.fit(d)
 
 
 def fit_multinomial(train: DataFrame, model_id: str, label: str = LABEL, max_iter: int = 100,
-                    tol: float = 1e-6, reg_param: float = 0.0, standardization: bool = True) -> LinearModel:
+                    tol: float = 1e-6, reg_param: float | Callable[[int], float] = 0.0,
+                    standardization: bool = True) -> LinearModel:
     """Unpenalised (or L2 with ``reg_param``) multinomial fit as a LinearModel
     over classes 0..max label."""
     m = fit_logistic(train, label, family="multinomial", reg_param=reg_param,
@@ -127,11 +137,8 @@ def fit_l2_multinomial(train: DataFrame, model_id: str, c: float = 1.0, max_iter
     """Minimises (1/n) sum -log softmax(b + W x)[y] + ||W||^2 / (2 C n) on raw,
     unscaled features (intercepts unpenalised): Spark's objective with
     regParam = 1 / (C n) and no standardisation of the penalty."""
-    n = train.count()
-    if n == 0:
-        raise ValueError("no trainable rows")
     return fit_multinomial(train, model_id, label, max_iter=max_iter, tol=tol,
-                           reg_param=1.0 / (c * n), standardization=False)
+                           reg_param=lambda n: 1.0 / (c * n), standardization=False)
 
 
 def fit_binary(train: DataFrame, model_id: str, label: str = LABEL, max_iter: int = 100,
