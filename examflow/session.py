@@ -18,8 +18,9 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 def build_session(app_name: str = "examflow", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the settings these jobs rely on: AQE with partition
-    coalescing and skew-join splitting, UTC, no UI server, RocksDB state for
-    streaming aggregates and de-duplication."""
+    coalescing and skew-join splitting, UTC, no UI server, RocksDB state
+    (with changelog checkpointing) for streaming aggregates and
+    de-duplication."""
     b = SparkSession.builder.appName(app_name)
     if master:
         b = b.master(master)
@@ -32,6 +33,7 @@ def build_session(app_name: str = "examflow", master: str | None = None,
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
