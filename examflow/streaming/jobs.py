@@ -89,8 +89,8 @@ def fan_out_writer(table_path: str, log_path: str, console: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if console:
-                batch.select("prediction").show(n=1000, truncate=False)
+            if console:  # a monitoring preview: up to 1000 rows per batch, cells untruncated
+                batch.select("partition", "offset", "prediction").show(n=1000, truncate=False)
             batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
             write_batch_log(batch, batch_id, log_path)
         finally:
