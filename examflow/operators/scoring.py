@@ -48,14 +48,23 @@ def class_probabilities(df: DataFrame, model: LinearModel, id_col: str = "row_id
 
 
 def score_many(df: DataFrame, models: list[LinearModel], keep: list[str],
-               model_col: str = "model_id") -> DataFrame:
-    """One row per (input row, model): the models' predictions are computed
+               model_col: str = "model_id", per_scan: int = 8) -> DataFrame:
+    """One row per (input row, model). Up to ``per_scan`` models are scored
     side by side in one projection and stacked, so the input is scanned once
-    however many models there are."""
+    per group of models; the groups keep each projection's generated code
+    small enough to be compiled however many models there are."""
     feats = sorted({f for m in models for f in m.features})
-    preds = F.array(*[F.struct(F.lit(m.model_id).alias(model_col), linear.predict(m).alias("prediction"))
-                      for m in models])
-    return df.select(*keep, *feats).select(*keep, F.inline(preds))
+    base = df.select(*keep, *feats)
+    parts = []
+    for i in range(0, len(models), per_scan):
+        group = models[i:i + per_scan]
+        preds = F.array(*[F.struct(F.lit(m.model_id).alias(model_col), linear.predict(m).alias("prediction"))
+                          for m in group])
+        parts.append(base.select(*keep, F.inline(preds)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def model_agreement(df: DataFrame, model_a: LinearModel, model_b: LinearModel) -> DataFrame:

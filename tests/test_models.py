@@ -142,3 +142,14 @@ def test_holdout_predictions_match_exact_maximiser(spark, tables_dir):
     assert agree >= 0.99
     n = out.count()
     assert abs(train_ids.count() / n - 0.8) <= 4 * (0.16 / n) ** 0.5
+
+
+def test_many_models_score_in_groups(spark, tables_dir):
+    w = weights(spark, tables_dir)
+    base = load_models(w)
+    models = [LinearModel(f"{m.model_id}_{i}", m.classes, m.intercepts, m.weights) for i in range(4) for m in base]
+    landed = spark.read.parquet(f"{tables_dir}/exam_landed.parquet")
+    grouped = scoring.score_many(landed, models, ["row_id"], per_scan=5)
+    assert grouped.count() == landed.count() * len(models)
+    one = scoring.score(landed, base[0]).where(F.col("prediction").isNotNull()).count()
+    assert grouped.where((F.col("model_id") == f"{base[0].model_id}_3") & F.col("prediction").isNotNull()).count() == one
