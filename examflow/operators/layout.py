@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,3 +36,14 @@ def keep_present(df: DataFrame, columns: list[str]) -> DataFrame:
         ok = ok & F.col(c).isNotNull()
     packed = F.when(ok, F.array(F.struct(*[F.col(c) for c in df.columns])))
     return df.select(F.explode(packed).alias("__row")).select("__row.*")
+
+
+@contextmanager
+def persisted(df: DataFrame):
+    """Persist (memory and disk) for the duration of a block, for data read
+    more than once inside it; a lost executor's blocks are recomputed."""
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield df
+    finally:
+        df.unpersist()

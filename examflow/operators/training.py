@@ -10,15 +10,14 @@ every iteration.
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from examflow.functions.cleaning import is_finite
+from examflow.operators.layout import persisted
 from examflow.operators.models import LinearModel
 from examflow.spec import FEATURES, LABEL
 
@@ -87,16 +86,6 @@ def split_train_test(df: DataFrame, key_col: str | None = "row_id", weights=(0.8
     return a.withColumn("split", F.lit(TRAIN)).unionByName(b.withColumn("split", F.lit(TEST)))
 
 
-@contextmanager
-def persisted(df: DataFrame):
-    """Persist (memory and disk) for the duration of a block."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def fit_logistic(train: DataFrame, label: str = LABEL, features: list[str] | None = None,
                  family: str = "multinomial", reg_param: float | Callable[[int], float] = 0.0,
                  standardization: bool = True, max_iter: int = 100, tol: float = 1e-6,
