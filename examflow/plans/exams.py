@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators import encoding, summary
+from examflow.operators.layout import persisted
 from examflow.plans import sqltext as S
 from examflow.session import work_dir
 from examflow.sources.tables import read_table
@@ -90,15 +91,19 @@ UNMAPPED_CATEGORY_VALUES_SQL = " UNION ALL ".join(
 )
 
 
-def validate_raw_exams(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Per raw row: valid and the sorted failing raw columns. The invalid
-    rows, with their reasons, are written to a quarantine table (Parquet);
-    ``encoding.split_valid`` gives the valid rows, encoded, to pass on."""
+def validate_raw_exams(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None,
+                       encoded_path: str | None = None) -> DataFrame:
+    """Per raw row: valid and the sorted failing raw columns. From one
+    validation pass, the invalid rows with their reasons are written to a
+    quarantine table and the valid rows, encoded, to the table passed on to
+    publishing (Parquet, at the given paths or under the shared folder)."""
     raw = read_table(spark, tables_dir, RAW)
-    _, invalid = encoding.split_valid(raw)
-    target = quarantine_path or work_dir(spark, "raw_quarantine")
-    invalid.write.mode("overwrite").parquet(target)
-    log.info("raw exam quarantine written to %s", target)
+    out = work_dir(spark, "raw_validation") if not (quarantine_path and encoded_path) else None
+    with persisted(encoding.check_raw(raw)) as checked:
+        valid, invalid = encoding.split_valid(raw, checked=checked)
+        invalid.write.mode("overwrite").parquet(quarantine_path or f"{out}/quarantine")
+        valid.write.mode("overwrite").parquet(encoded_path or f"{out}/encoded")
+    log.info("raw exam quarantine and encoded valid rows written under %s", out or quarantine_path)
     return encoding.validate_raw(raw)
 
 
