@@ -146,3 +146,17 @@ def test_dedupe_mode_follows_the_transport(spark):
     assert dedupe_deliveries(df, fmt="parquet").count() == 3
     assert dedupe_deliveries(df, fmt="kafka").count() == 4
     assert dedupe_deliveries(df, fmt="kafka", mode="exact").count() == 3
+
+
+def test_console_view_sees_only_later_messages(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    log, ck = os.path.join(base, "log"), os.path.join(base, "ck")
+    model = LinearModel("m", (0, 1), (0.0, -1.0), (tuple([0.0] * 13), tuple([0.01] + [0.0] * 12)))
+    envelopes(spark, range(0, 4)).write.mode("append").parquet(log)
+    first = streams.run_console(spark, log, model, ck)
+    streams.drain(first)
+    envelopes(spark, range(4, 7)).write.mode("append").parquet(log)
+    second = streams.run_console(spark, log, model, ck)
+    streams.drain(second)
+    shown = sum(p["sink"].get("numOutputRows", 0) or 0 for p in first.recentProgress + second.recentProgress)
+    assert shown == 3
