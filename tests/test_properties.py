@@ -14,6 +14,7 @@ from examflow.operators.models import LinearModel
 from examflow.spec import EXAM_RECORD, RAW_SCHEMA, RECORD_FIELDS
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+MORE = settings(max_examples=40, deadline=None, suppress_health_check=list(HealthCheck))
 
 texts = st.one_of(st.none(), st.sampled_from(["Male", "Female", "flat", "normal", "TRUE", " 1 ", "zz", "",
                                               "reversable defect", "Male "]), st.text(max_size=6))
@@ -80,3 +81,33 @@ def test_softmax_sums_to_one_and_matches_argmax(spark, ws, xs):
     for r in rows:
         assert abs(sum(r["q"]) - 1) < 1e-9
         assert r["q"].index(max(r["q"])) == r["p"] or r["q"][r["p"]] == max(r["q"])
+
+
+def py_line_class(text):
+    import re
+    t = text.strip(" \t\r")
+    if t.lower() == "prediction" or not re.fullmatch(r"[0-9]+(\.[0-9]*)?", t):
+        return None
+    v = float(t)
+    return int(v) if v == int(v) and v < 2 ** 31 else None
+
+
+@MORE
+@given(st.lists(st.text(alphabet="0123456789. \t\r-+eE", max_size=8), min_size=1, max_size=60))
+def test_log_line_rule_matches_python(spark, lines):
+    from examflow.functions.prediction_text import line_class
+    df = spark.createDataFrame([(x,) for x in lines], "t string")
+    got = [r[0] for r in df.select(line_class(F.col("t"))).collect()]
+    assert got == [py_line_class(x) for x in lines]
+
+
+@MORE
+@given(st.lists(st.one_of(st.floats(min_value=0, max_value=1),
+                          st.integers(0, 10 ** 6).map(lambda k: k / 10 ** 6),
+                          st.integers(1, 2000).flatmap(lambda d: st.integers(0, d).map(lambda n: n / d))),
+                min_size=1, max_size=60))
+def test_percent_text_matches_python_formatting(spark, ratios):
+    from examflow.functions.formatting import format_percent
+    df = spark.createDataFrame([(x,) for x in ratios], "r double")
+    got = [r[0] for r in df.select(format_percent(F.col("r"))).collect()]
+    assert got == [f"{100 * x:.2f}%" for x in ratios]
