@@ -111,3 +111,22 @@ def test_percent_text_matches_python_formatting(spark, ratios):
     df = spark.createDataFrame([(x,) for x in ratios], "r double")
     got = [r[0] for r in df.select(format_percent(F.col("r"))).collect()]
     assert got == [f"{100 * x:.2f}%" for x in ratios]
+
+
+flag_texts = st.one_of(st.none(), st.sampled_from(["TRUE", " true ", "1", "0", "False", "yes", "", "\t1\r"]),
+                       st.text(alphabet="truefalsTRUEFALS01 \t\r\n ", max_size=7))
+category_texts = st.one_of(st.none(), st.sampled_from(["Male", "Female", "flat", "asymptomatic", "normal"]),
+                           st.text(alphabet="MaleFmlfatnor  ​-", max_size=8))
+
+
+@MORE
+@given(st.lists(st.tuples(flag_texts, category_texts), min_size=1, max_size=60))
+def test_flags_and_categories_match_python(spark, rows):
+    from examflow.functions.cleaning import category_code, flag_to_int
+    from examflow.spec import CP_CODES, SEX_CODES
+    df = spark.createDataFrame(rows, "f string, c string")
+    got = df.select(flag_to_int("f"), category_code("c", SEX_CODES), category_code("c", CP_CODES)).collect()
+    want = [(1 if f is not None and f.strip(" \t\r\n").lower() in ("true", "1") else 0,
+             SEX_CODES.get(c, -1) if c is not None else -1,
+             CP_CODES.get(c, -1) if c is not None else -1) for f, c in rows]
+    assert [tuple(r) for r in got] == want
