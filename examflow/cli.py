@@ -5,9 +5,14 @@
     python -m examflow run score_with_coefficients --tables /data/tables --out /data/out/scored \\
         --param model_id=exam_lr_v1 --format csv
 
+    python -m examflow stream landing --source broker:9092 --format kafka \
+        --out /lake/landed --checkpoint /lake/_ck/landing --every 60
+
 Jobs are the public functions of ``examflow.plans`` whose first two
 parameters are ``(spark, tables_dir)``; ``--param`` sets their keyword
 parameters (values are parsed as int or float when they look like one).
+``stream`` starts one of the streaming queries and waits for it; without
+``--every`` it drains what is available and stops.
 """
 
 from __future__ import annotations
@@ -55,8 +60,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--param", action="append", default=[], help="keyword parameter, key=value")
     run.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    stream = sub.add_parser("stream", help="start a streaming query")
+    stream.add_argument("kind", choices=sorted(_STREAMS))
+    stream.add_argument("--source", required=True, help="Kafka bootstrap servers or a log folder")
+    stream.add_argument("--format", default="parquet", help="kafka, or the file format of the log")
+    stream.add_argument("--topic", default="exams.v1")
+    stream.add_argument("--out", required=True, help="output folder (table; the log goes to <out>_log)")
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--model-path", default=None, help="stored weight table (scoring, class-counts)")
+    stream.add_argument("--every", type=int, default=None, help="trigger interval in seconds")
+    stream.add_argument("--option", action="append", default=[], help="source option, key=value")
+    stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        return _stream(args)
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():
@@ -76,5 +94,37 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+_STREAMS = {"landing", "scoring", "replay", "follow", "parse-counts", "class-counts"}
+
+
+def _stream(args) -> int:
+    from examflow.operators.models import LinearModel
+    from examflow.plans import streams as S
+    from examflow.session import build_session
+
+    spark = build_session(app_name=f"examflow-stream-{args.kind}", master=args.master)
+    trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
+    common = dict(topic=args.topic, fmt=args.format, trigger=trigger,
+                  source_options=dict(o.split("=", 1) for o in args.option))
+    if args.kind in ("scoring", "class-counts"):
+        if not args.model_path:
+            raise SystemExit("--model-path is required for " + args.kind)
+        model = LinearModel.load(spark, args.model_path)
+    if args.kind == "landing":
+        q = S.run_landing(spark, args.source, args.out, args.checkpoint, **common)
+    elif args.kind == "replay":
+        q = S.run_replay(spark, args.source, args.out, args.checkpoint, **common)
+    elif args.kind == "follow":
+        q = S.run_follow(spark, args.source, args.out, args.checkpoint, **common)
+    elif args.kind == "scoring":
+        q = S.run_scoring(spark, args.source, model, args.out, args.out + "_log", args.checkpoint, **common)
+    elif args.kind == "parse-counts":
+        q = S.run_parse_counts(spark, args.source, args.out, args.checkpoint, **common)
+    else:
+        q = S.run_class_counts(spark, args.source, model, args.out, args.checkpoint, **common)
+    S.drain(q)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

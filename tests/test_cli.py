@@ -19,3 +19,15 @@ def test_run_writes_the_result(spark):
                      "--param", "model_id=exam_lr_v1"]) == 0
     got = spark.read.parquet(out)
     assert got.columns == ["prediction", "n", "share"] and got.count() > 0
+
+
+def test_stream_command_lands_a_log(spark):
+    from examflow.plans.streams import table_log
+    base = tempfile.mkdtemp(prefix="run-")
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert cli.main(["stream", "landing", "--source", table_log(tables), "--out", f"{base}/landed",
+                     "--checkpoint", f"{base}/ck"]) == 0
+    landed = spark.read.parquet(f"{base}/landed")
+    expected = (spark.read.parquet(f"{tables}/exam_messages.parquet").where("topic = 'exams.v1'")
+                .select("partition", "offset").distinct().count())
+    assert landed.count() == expected
