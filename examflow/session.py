@@ -47,17 +47,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session. A local session that
     has none gets a new scratch folder; a cluster session must name one."""
     conf_dir = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if conf_dir:
+        if not jdir.isDefined():  # set as a runtime conf only: let checkpoint() use it too
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    return root
+    spark.sparkContext.setCheckpointDir(root)  # later calls find it on the context
+    return str(spark.sparkContext._jsc.sc().getCheckpointDir().get()).rstrip("/")
 
 
 def work_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
