@@ -153,3 +153,21 @@ def test_many_models_score_in_groups(spark, tables_dir):
     assert grouped.count() == landed.count() * len(models)
     one = scoring.score(landed, base[0]).where(F.col("prediction").isNotNull()).count()
     assert grouped.where((F.col("model_id") == f"{base[0].model_id}_3") & F.col("prediction").isNotNull()).count() == one
+
+
+def test_keyless_split_is_disjoint_and_complete(spark):
+    df = spark.range(2000).withColumnRenamed("id", "k")
+    out = training.split_train_test(df, key_col=None).collect()
+    assert len(out) == 2000 and len({r["k"] for r in out}) == 2000
+    assert {r["split"] for r in out} == {"train", "test"}
+
+
+def test_load_needs_a_model_id_when_several_are_saved(spark, tables_dir):
+    import tempfile
+    import pytest
+    path = tempfile.mkdtemp(prefix="run-") + "/models"
+    weights(spark, tables_dir).write.parquet(path)
+    with pytest.raises(ValueError):
+        LinearModel.load(spark, path)
+    m = LinearModel.load(spark, path, "exam_bin_v1")
+    assert m.classes == (0, 1)
