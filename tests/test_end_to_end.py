@@ -48,3 +48,22 @@ def test_publish_returns_one_parsable_message_per_raw_row(spark, tables_dir):
     parsed = [(r["exam_id"], *[json.loads(r["value_text"])[f] for f in RECORD_FIELDS]) for r in sent]
     assert bag(parsed) == bag(encoded)
     assert all(list(json.loads(r["value_text"])) == RECORD_FIELDS for r in sent)
+
+
+def test_prediction_log_files_of_every_form(spark):
+    from collections import Counter
+    from examflow.sources.files import read_prediction_log
+    base = tempfile.mkdtemp(prefix="run-")
+    # Made-up logs: a headerless stream log whose first line is 0, headerless decimal
+    # parts, and a single log with a header and Windows line ends.
+    ints = ["0"] + ["0"] * 159 + ["1"] * 110 + ["2"] * 4 + ["3"] * 2
+    os.makedirs(f"{base}/log/batch_id=0")
+    with open(f"{base}/log/batch_id=0/part-0.csv", "w") as fh:
+        fh.write("\n".join(ints[:1] + ints[1:160] + ints[160:]) + "\n")
+    os.makedirs(f"{base}/predictions/run=1")
+    with open(f"{base}/predictions/run=1/part-0.csv", "w") as fh:
+        fh.write("1.0\n0.0\n\n4.0\n")
+    with open(f"{base}/predictions_final.csv", "w", newline="") as fh:
+        fh.write("prediction\r\n2\r\n 1 \r\nnan\r\n")
+    got = Counter(r["prediction"] for r in read_prediction_log(spark, base).collect())
+    assert got == Counter({0: 161, 1: 112, 2: 5, 3: 2, 4: 1})
