@@ -67,3 +67,16 @@ def test_prediction_log_files_of_every_form(spark):
         fh.write("prediction\r\n2\r\n 1 \r\nnan\r\n")
     got = Counter(r["prediction"] for r in read_prediction_log(spark, base).collect())
     assert got == Counter({0: 161, 1: 112, 2: 5, 3: 2, 4: 1})
+
+
+def test_publishing_twice_continues_offsets(spark, tables_dir):
+    log = os.path.join(tempfile.mkdtemp(prefix="run-"), "topic")
+    encoded = encode_records(spark.read.parquet(f"{tables_dir}/exam_raw.parquet"))
+    publish(to_messages(encoded), log)
+    first_end = spark.read.parquet(log).agg({"offset": "max"}).first()[0]
+    publish(to_messages(encoded.limit(10)), log)
+    env = spark.read.parquet(log)
+    n = encoded.count()
+    assert env.count() == n + 10
+    assert env.select("partition", "offset").distinct().count() == n + 10
+    assert env.where(f"offset > {first_end}").count() == 10
