@@ -32,7 +32,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from examflow.llm.components import connected_components
-from examflow.llm.rows import WordHashes, groups_of, map_batches, stored, to_arrow, words_of
+from examflow.llm.rows import (
+    WordHashes,
+    distinct_sorted,
+    groups_of,
+    map_batches,
+    split_by_ids,
+    stored,
+    to_arrow,
+    words_of,
+)
 
 #: A search task holds at most about this many n-grams of one group, or two blocks of it.
 BLOCK_NGRAMS = 2_000_000
@@ -43,16 +52,15 @@ COMMON_LIMIT = 100_000
 def ngram_set(text: str | None, n: int, hashes: WordHashes) -> np.ndarray:
     """The distinct hashed n-grams of a text, ascending. A to Z are
     lower-cased; fewer than ``n`` words form one n-gram, no words none."""
-    words = words_of(text)
-    if not words:
+    ids = hashes.of(words_of(text, lower=True))
+    if not len(ids):
         return np.zeros(0, np.uint64)
-    ids = hashes.of(b" ".join(words).lower().split(b" "))
     width = min(n, len(ids))
     mixed = np.full(len(ids) - width + 1, width, np.uint64)
     for k in range(width):
         mixed = (mixed ^ ids[k : k + len(mixed)]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    return distinct_sorted(mixed)
 
 
 def needed_overlap(a: int, b: int, percent: int) -> int:
@@ -209,7 +217,9 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = groups.join(blocks, "component").withColumn("block", block).select(
         "node", "component", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
     task = [F.col("component"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(dealt, "node").select(
+    grouped, _ = split_by_ids(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), "node",
+                              groups.select("node"))
+    texts = grouped.join(dealt, "node").select(
         *task, (F.col("block") > F.col("other")).cast("int").alias("part"), "node", "text")
     keys = ["component", "low", "high"]
     kind = docs.schema[id_col].dataType.simpleString()
@@ -240,4 +250,5 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows that repeat this id, and rows without an id, stay."""
     found = similar_classes(docs, id_col, text_col, n, percent)
     gone = found.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti").select(docs.columns)
+    some, others = split_by_ids(docs, id_col, gone)
+    return others.unionByName(some.join(gone, id_col, "left_anti").select(docs.columns))

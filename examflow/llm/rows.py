@@ -8,29 +8,39 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from examflow.session import work_dir
 
 
-def words_of(text: str | None) -> list[bytes]:
+def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     """The words of a text: its runs of characters other than the six ASCII
-    white-space characters, in UTF-8. ``bytes.split`` cuts at exactly those."""
-    return text.encode("utf-8", "surrogatepass").split() if text else []
+    white-space characters, in UTF-8. ``bytes.split`` cuts at exactly those;
+    ``lower`` lower-cases A to Z alone."""
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    return (raw.lower() if lower else raw).split()
 
 
 class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number of words."""
+    """64-bit hashes of words as bytes, remembered up to a fixed number of words."""
 
     LIMIT = 500_000
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.LIMIT:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = xxhash.xxh3_64_digest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint64)
+
+
+def distinct_sorted(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
 
 
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
@@ -95,3 +105,22 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = work_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_by_ids(rows: DataFrame, id_col: str, ids: DataFrame, bits: int = 1 << 26) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose id may be among ``ids`` (one column), and those whose id
+    surely is not, so that only the first need a join.
+
+    Ids are hashed into a bitmap of ``bits`` bits, which is what every
+    executor gets: 8 MB at most, however many ids there are."""
+    def place(name: str):
+        return F.pmod(F.xxhash64(name), F.lit(bits)) + 1
+    marks = ids.select(place(ids.columns[0]).alias("__p")).groupBy(
+        F.bitmap_bucket_number("__p").alias("__bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("__p")).alias("__marks"))
+    bit = F.bitmap_bit_position(place(id_col))
+    byte = F.conv(F.hex(F.substring("__marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.expr("shiftright(__byte, __bit) & 1") == 1, F.lit(False))
+    found = rows.withColumn("__bucket", F.bitmap_bucket_number(place(id_col))).join(
+        F.broadcast(marks), "__bucket", "left").withColumn("__byte", byte).withColumn("__bit", (bit % 8).cast("int"))
+    return found.where(marked).select(rows.columns), found.where(~marked).select(rows.columns)
