@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.llm.compression_quality import judge_quality
+from examflow.llm.fingerprints import fingerprint_edits
 from examflow.llm.jaccard_join import similar_classes
+from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences
 from examflow.llm.toxicity import score_toxicity, train_toxicity
+from examflow.llm.warc import read_archives, resolve_revisits, write_archives
+from examflow.session import work_dir
 from examflow.sources.tables import read_table
 
 
@@ -41,3 +45,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the pages as web archives without repeated payloads, and lists
+    the records read back from them."""
+    pages = resolve_revisits(read_table(spark, tables_dir, "pages"), "page_id", "html")
+    path = work_dir(spark, "web_archives")
+    write_archives(pages, path, "page_id", "url", "html")
+    return read_archives(spark, path).select(
+        F.col("record_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"), "url")
+
+
+def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How alike the fingerprints of each document, its edited copy and the next document are."""
+    return fingerprint_edits(read_table(spark, tables_dir, "documents"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in every document."""
+    return scan_licences(read_table(spark, tables_dir, "documents"))
