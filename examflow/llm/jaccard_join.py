@@ -8,8 +8,7 @@ five steps, none of which lists the pairs of a group of copies:
 2. each set offers its first n-grams in one global order, common n-grams
    last. Two sets that link have at least one of these in common, whatever
    the order is, so the order only saves work;
-3. sets that share such an n-gram and have comparable sizes form a group
-   around its first member;
+3. sets that share enough such n-grams and have comparable sizes form a group;
 4. inside a group, each set searches the inverted lists of the smaller ones:
    short lists are merged with a heap, long ones probed by binary search
    (DivideSkip), and sets that reach the required overlap are linked unless
@@ -45,6 +44,8 @@ from examflow.llm.rows import (
 
 #: A search task holds at most about this many n-grams of one group, or two blocks of it.
 BLOCK_NGRAMS = 2_000_000
+#: N-grams that up to this many sets offer are counted for each pair of them.
+SMALL_GROUP = 8
 #: At most this many n-grams count as common; only the order depends on them.
 COMMON_LIMIT = 100_000
 
@@ -182,16 +183,34 @@ def search_links(sets: list[np.ndarray], percent: int, parts: list[int] | None =
 
 
 def candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, component``: sets joined by shared first n-grams. Among the
-    sets that hold an n-gram, ordered by size, a gap too wide for any link
-    parts one group from the next."""
+    """``node, component``: sets that may link, joined by their first n-grams.
+
+    Among the sets that hold an n-gram, ordered by size, a gap too wide for
+    any link parts one group from the next. Members of a large group are
+    joined to its first one. Pairs from small groups count their common first
+    n-grams and are kept if these, and all n-grams that were not offered,
+    could make up the overlap that a link needs."""
     held = sets.select("rep", "n_shingles", F.explode("first").alias("ngram"))
     by_size = Window.partitionBy("ngram").orderBy("n_shingles", "rep")
-    before = F.lag("n_shingles").over(by_size)
-    first = before.isNull() | (before * 100 < F.col("n_shingles") * percent)
-    leader = F.last(F.when(first, F.col("rep")), ignorenulls=True).over(
+    size, before, after = F.col("n_shingles"), F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    held = held.withColumn("opens", before.isNull() | (before * 100 < size * percent)).withColumn(
+        "closes", after.isNull() | (size * 100 < after * percent)).where("not (opens and closes)")
+    leader = F.last(F.when(F.col("opens"), F.col("rep")), ignorenulls=True).over(
         by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return connected_components(held.select(F.col("rep").alias("a"), leader.alias("b")), "ngram_groups")
+    held = stored(held.select("ngram", "rep", "n_shingles", leader.alias("leader")), "shared_ngrams")
+    counted = held.groupBy("ngram", "leader").agg(F.count(F.lit(1)).alias("n"))
+    large = held.join(counted.where(F.col("n") > SMALL_GROUP), ["ngram", "leader"]).select(
+        F.col("rep").alias("a"), F.col("leader").alias("b"))
+
+    small = held.join(counted.where(F.col("n") <= SMALL_GROUP), ["ngram", "leader"]).groupBy("ngram", "leader").agg(
+        F.array_sort(F.collect_list(F.struct("rep", "n_shingles"))).alias("m"))
+    pairs = small.select("m", F.posexplode("m").alias("at", "x")).select(
+        "x", F.explode(F.slice("m", F.col("at") + 2, F.lit(SMALL_GROUP))).alias("y")).groupBy("x", "y").agg(
+        F.count(F.lit(1)).alias("common"))
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    needed, unseen = F.ceil((x + y) * percent / (100 + percent)), F.ceil(F.greatest(x, y) * percent / 100) - 1
+    likely = pairs.where(F.col("common") + unseen >= needed).select(F.col("y.rep").alias("a"), F.col("x.rep").alias("b"))
+    return connected_components(large.union(likely), "ngram_groups")
 
 
 def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80,
