@@ -9,6 +9,7 @@ five steps, none of which lists the pairs of a group of copies:
    last. Two sets that link have at least one of these in common, whatever
    the order is, so the order only saves work;
 3. sets that share enough such n-grams and have comparable sizes form a group;
+   a sketch of each set then parts the members that differ too much;
 4. inside a group, each set searches the inverted lists of the smaller ones:
    short lists are merged with a heap, long ones probed by binary search
    (DivideSkip), and sets that reach the required overlap are linked unless
@@ -36,6 +37,7 @@ from examflow.llm.rows import (
     distinct_sorted,
     groups_of,
     map_batches,
+    record_batch,
     split_by_ids,
     stored,
     to_arrow,
@@ -44,6 +46,8 @@ from examflow.llm.rows import (
 
 #: A search task holds at most about this many n-grams of one group, or two blocks of it.
 BLOCK_NGRAMS = 2_000_000
+#: Counters of a set's sketch. Two sets differ in at least as many n-grams as their counters do.
+SKETCH = 256
 #: N-grams that up to this many sets offer are counted for each pair of them.
 SMALL_GROUP = 8
 #: At most this many n-grams count as common; only the order depends on them.
@@ -69,6 +73,31 @@ def needed_overlap(a: int, b: int, percent: int) -> int:
     return -(-percent * (a + b) // (100 + percent))
 
 
+def sketch_of(grams: np.ndarray) -> bytes:
+    """How many n-grams have each value of their last bits, up to 255."""
+    return np.minimum(np.bincount((grams % SKETCH).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes()
+
+
+def comparable(sizes: list[int], sketches: list[bytes], percent: int) -> list[int]:
+    """For each set, the number of a set that stands for its part of the group.
+    Sets of different parts differ in more n-grams than linked ones can."""
+    order = np.argsort(sizes, kind="stable")
+    size = np.array(sizes, np.int64)[order]
+    counters = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, SKETCH)[order].astype(np.int16)
+    part = np.arange(len(order))
+    for i in range(1, len(order)):
+        near = int(np.searchsorted(size, -(-percent * size[i] // 100)))
+        others = near + np.flatnonzero(part[near:i] != part[i])
+        for at in range(0, len(others), 4096):
+            some = others[at : at + 4096]
+            apart = np.abs(counters[some] - counters[i]).sum(1, dtype=np.int64)
+            for old in np.unique(part[some[apart * (100 + percent) <= (size[some] + size[i]) * (100 - percent)]]):
+                part[part == old] = part[i]
+    found = np.empty(len(order), np.int64)
+    found[order] = order[part]
+    return found.tolist()
+
+
 def common_ngrams(docs: DataFrame, text_col: str, n: int) -> DataFrame:
     """``ngram, n``: n-grams that several texts of one batch hold, with how
     many did. Each batch names its most frequent ones, so the table is small."""
@@ -87,8 +116,9 @@ def common_ngrams(docs: DataFrame, text_col: str, n: int) -> DataFrame:
 
 
 def first_ngrams(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
-    """Per text: id, ``n_shingles``, ``set_key`` (a 128-bit digest of its set)
-    and ``first``, the n-grams it must offer to meet every set it links with."""
+    """Per text: id, ``n_shingles``, ``set_key`` (a 128-bit digest of its set),
+    ``sketch`` and ``first``, the n-grams it must offer to meet every set it
+    links with."""
     common = common_ngrams(docs, text_col, n).toPandas()  # at most COMMON_LIMIT rows
     order = np.argsort(common["ngram"].to_numpy(np.int64).view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -98,22 +128,23 @@ def first_ngrams(docs: DataFrame, id_col: str, text_col: str, n: int, percent: i
         hashes, (known, times) = WordHashes(), shared.value
 
         def offer(batch):
-            sizes, keys, firsts = [], [], []
+            sizes, keys, sketches, firsts = [], [], [], []
             for text in batch.column(1).to_pylist():
                 grams = ngram_set(text, n, hashes)
                 keep = len(grams) and len(grams) - -(-percent * len(grams) // 100) + 1
                 sizes.append(len(grams))
                 keys.append(xxhash.xxh3_128_digest(grams.tobytes()))
+                sketches.append(sketch_of(grams))
                 if len(known) and keep:
                     at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                     seen = np.where(known[at] == grams, times[at], 0)
                     grams = grams[np.argsort(seen, kind="stable")]
                 firsts.append(grams[:keep].view(np.int64))
-            return {id_col: batch.column(0), "n_shingles": sizes, "set_key": keys, "first": firsts}
+            return {id_col: batch.column(0), "n_shingles": sizes, "set_key": keys, "sketch": sketches, "first": firsts}
         return offer
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(docs.select(id_col, text_col), make,
-                       f"{id_col} {kind}, n_shingles bigint, set_key binary, first array<bigint>")
+                       f"{id_col} {kind}, n_shingles bigint, set_key binary, sketch binary, first array<bigint>")
 
 
 def merge_short(lists: list[list[int]], need: int) -> Iterator[tuple[int, int]]:
@@ -230,18 +261,30 @@ def similar_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min(id_col).alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first"))
     groups = candidate_groups(sets, percent)
 
-    sized = groups.join(offers.select(F.col(id_col).alias("node"), "n_shingles"), "node")
+    kind = docs.schema[id_col].dataType.simpleString()
+    columns = f"node {kind}, component {kind}, n_shingles bigint"
+    target = to_arrow(spark, columns)
+
+    def part_groups(batches):
+        for group in groups_of(batches, ["component"]):
+            found = comparable(group["n_shingles"], group["sketch"], percent)
+            yield record_batch({"node": group["node"], "component": [group["node"][i] for i in found],
+                                "n_shingles": group["n_shingles"]}, target)
+    sketched = groups.join(offers.select(F.col(id_col).alias("node"), "n_shingles", "sketch"), "node")
+    sized = stored(sketched.repartition("component").sortWithinPartitions("component").mapInArrow(
+        part_groups, columns), "comparable_ngram_sets")
+    alone = sized.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n = 1").select("component")
+    sized = sized.join(alone, "component", "left_anti")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_ngrams).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = groups.join(blocks, "component").withColumn("block", block).select(
+    dealt = sized.join(blocks, "component").withColumn("block", block).select(
         "node", "component", "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)).alias("other"))
     task = [F.col("component"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
     grouped, _ = split_by_ids(docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")), "node",
-                              groups.select("node"))
+                              sized.select("node"))
     texts = grouped.join(dealt, "node").select(
         *task, (F.col("block") > F.col("other")).cast("int").alias("part"), "node", "text")
     keys = ["component", "low", "high"]
-    kind = docs.schema[id_col].dataType.simpleString()
     schema = to_arrow(spark, f"a {kind}, b {kind}")
 
     def search(batches):

@@ -111,14 +111,16 @@ def kneser_ney_ratios(counts: dict[int, dict[str, int]]) -> tuple[dict[str, floa
     return ratios, backoffs
 
 
-def logistic_weights(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.01) -> tuple[float, float, float]:
-    """Weights of a logistic regression with intercept, by Newton's method."""
+def logistic_weights(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray,
+                     ridge: float = 0.01) -> tuple[float, float, float]:
+    """Weights of a logistic regression with intercept, by Newton's method.
+    ``counts`` says how many texts each row stands for."""
     x = np.column_stack([np.ones(len(rows)), np.log(FLOOR + np.maximum(rows, 0))])
     w = np.zeros(3)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - labels) + ridge * w * [0, 1, 1]
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-9, ridge, ridge]), slope)
+        slope = x.T @ (counts * (p - labels)) + ridge * w * [0, 1, 1]
+        step = np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + np.diag([1e-9, ridge, ridge]), slope)
         w -= step
         if np.abs(step).max() < 1e-8:
             break
@@ -126,18 +128,21 @@ def logistic_weights(rows: np.ndarray, labels: np.ndarray, ridge: float = 0.01)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic", max_texts: int = 20_000) -> ToxicityModel:
+                   text_col: str = "text", label_col: str = "toxic", max_texts: int = 5_000) -> ToxicityModel:
     """A model from the labelled rows of ``docs`` for which ``usable`` holds.
 
-    At most ``max_texts`` labelled rows are read, chosen by a hash of their
-    ids; a fifth of them fits the logistic curve and is not counted. Rows with
+    At most ``max_texts`` labelled rows are read, half of them of each label,
+    chosen by a hash of their ids; a fifth of them fits the logistic curve and is not counted. Rows with
     a null id or label are left out. If either label is missing the model
     gives every text a score of nearly 0."""
     marked = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).where(
         F.lit(True) if usable is None else usable)
-    chosen = marked.select(id_col, F.col(label_col).cast("int").alias("__label"), (
-        F.pmod(F.xxhash64(F.lit("fit"), id_col), F.lit(5)) == 0).alias("__fit")).dropDuplicates([id_col]).orderBy(
-        F.xxhash64(id_col), id_col).limit(max_texts)
+    marked = marked.select(id_col, F.col(label_col).cast("int").alias("__label"), (
+        F.pmod(F.xxhash64(F.lit("fit"), id_col), F.lit(5)) == 0).alias("__fit")).dropDuplicates([id_col])
+    totals = {r["__label"]: r["count"] for r in marked.groupBy("__label").count().collect()}
+    first, second = (marked.where(F.col("__label") == k).orderBy(F.xxhash64(id_col), id_col).limit(max_texts // 2)
+                     for k in (0, 1))
+    chosen = first.union(second)
     texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select("__label", "__fit", text_col)
 
     def make():
@@ -157,7 +162,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fit = texts.where("__fit").mapInArrow(_measured(shared), "label int, ratio double, share double").toPandas()
     if fit["label"].nunique() == 2:
-        model.weights = logistic_weights(fit[["ratio", "share"]].to_numpy(), fit["label"].to_numpy())
+        stands_for = fit["label"].map({k: max(1.0, 2 * totals[k] / max_texts) for k in totals})
+        model.weights = logistic_weights(fit[["ratio", "share"]].to_numpy(), fit["label"].to_numpy(),
+                                         stands_for.to_numpy())
     return model
 
 
