@@ -44,13 +44,15 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def of(self, text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
+        return b"".join(self.of_each(text.replace("\n", " ").split(" ")))
+
+    def of_each(self, parts: list[str]) -> list[bytes]:
         if len(self) > self.LIMIT:
             self.clear()
         if new := [x for x in set(parts) if x not in self]:
             for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
                 self[part] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, parts))
+        return list(map(self.__getitem__, parts))
 
 
 @cache

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from examflow.llm.compression_quality import judge_quality
 from examflow.llm.fingerprints import fingerprint_edits
 from examflow.llm.jaccard_join import similar_classes
+from examflow.llm.language_model import score_texts
 from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences
+from examflow.llm.piece_lattice import encode_texts, read_pieces
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
 from examflow.session import work_dir
@@ -66,3 +68,15 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in every document."""
     return scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of each document, learned from four folds in five."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_texts(docs, fold("doc_id", 5) != 1).withColumn("held_out", fold("doc_id", 5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SentencePiece ids of each document."""
+    return encode_texts(read_table(spark, tables_dir, "documents"), read_pieces(spark))
