@@ -60,12 +60,21 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--param", action="append", default=[], help="keyword parameter, key=value")
     run.add_argument("--master", default=None, help="Spark master (default: from spark-submit)")
+    publish = sub.add_parser("publish", help="encode a raw export in CSV files and publish it on a topic")
+    publish.add_argument("--csv", required=True, help="header CSV file or folder")
+    publish.add_argument("--target", required=True, help="Kafka bootstrap servers or a log folder")
+    publish.add_argument("--format", default="parquet", help="kafka, or the file format of the log")
+    publish.add_argument("--topic", default="exams.v1")
+    publish.add_argument("--master", default=None)
+    summarize = sub.add_parser("summarize-log", help="print each class's count and share from prediction logs")
+    summarize.add_argument("--log", required=True, help="a log file or folder")
+    summarize.add_argument("--master", default=None)
     stream = sub.add_parser("stream", help="start a streaming query")
     stream.add_argument("kind", choices=sorted(_STREAMS))
     stream.add_argument("--source", required=True, help="Kafka bootstrap servers or a log folder")
     stream.add_argument("--format", default="parquet", help="kafka, or the file format of the log")
     stream.add_argument("--topic", default="exams.v1")
-    stream.add_argument("--out", required=True, help="output folder (table; the log goes to <out>_log)")
+    stream.add_argument("--out", default=None, help="output folder (table; the log goes to <out>_log)")
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--model-path", default=None, help="stored weight table (scoring, class-counts)")
     stream.add_argument("--every", type=int, default=None, help="trigger interval in seconds")
@@ -74,7 +83,11 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "stream":
+        if not args.out and args.kind != "console":
+            parser.error("--out is required for " + args.kind)
         return _stream(args)
+    if args.command in ("publish", "summarize-log"):
+        return _publish(args) if args.command == "publish" else _summarize(args)
     registry = jobs()
     if args.command == "list":
         for name, fn in registry.items():
@@ -94,7 +107,25 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-_STREAMS = {"landing", "scoring", "replay", "follow", "parse-counts", "class-counts"}
+def _publish(args) -> int:
+    from examflow.session import build_session
+    spark = build_session(app_name="examflow-publish", master=args.master)
+    sent = exams.publish_exam_csv(spark, args.csv, args.target, args.topic, args.format)
+    print(f"published {sent} messages to {args.topic}")
+    return 0
+
+
+def _summarize(args) -> int:
+    from examflow.operators.summary import log_summary
+    from examflow.session import build_session
+    from examflow.sources.files import read_log_lines
+    spark = build_session(app_name="examflow-summarize-log", master=args.master)
+    for row in log_summary(read_log_lines(spark, args.log)).collect():  # one row per class
+        print(row["line"])
+    return 0
+
+
+_STREAMS = {"console", "landing", "scoring", "replay", "follow", "parse-counts", "class-counts"}
 
 
 def _stream(args) -> int:
@@ -106,7 +137,7 @@ def _stream(args) -> int:
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else {"availableNow": True}
     common = dict(topic=args.topic, fmt=args.format, trigger=trigger,
                   source_options=dict(o.split("=", 1) for o in args.option))
-    if args.kind in ("scoring", "class-counts"):
+    if args.kind in ("console", "scoring", "class-counts"):
         if not args.model_path:
             raise SystemExit("--model-path is required for " + args.kind)
         model = LinearModel.load(spark, args.model_path)
@@ -116,6 +147,8 @@ def _stream(args) -> int:
         q = S.run_replay(spark, args.source, args.out, args.checkpoint, **common)
     elif args.kind == "follow":
         q = S.run_follow(spark, args.source, args.out, args.checkpoint, **common)
+    elif args.kind == "console":
+        q = S.run_console(spark, args.source, model, args.checkpoint, **common)
     elif args.kind == "scoring":
         q = S.run_scoring(spark, args.source, model, args.out, args.out + "_log", args.checkpoint, **common)
     elif args.kind == "parse-counts":

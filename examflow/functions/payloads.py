@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from examflow.spec import EXAM_RECORD, RecordSpec
 
 CORRUPT_FIELD = "_corrupt_record"
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _KEYS_SCHEMA = T.MapType(T.StringType(), T.StringType())
 
 
@@ -61,13 +62,20 @@ def parse_payload(value: Column, spec: RecordSpec = EXAM_RECORD, with_label: boo
     read_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT_FIELD, T.StringType())])
     text = value.cast("string")
     usable = F.is_valid_utf8(text) & (F.length(value) > 0)
-    typed = F.from_json(F.when(usable, text), read_schema,
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    # The reader stops after the first object. Only text with something behind a closing brace can
+    # hold more than one object, so only such text is read again, as the one element of an array.
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(_KEYS_SCHEMA), JSON_OPTIONS)
+    usable = usable & F.when(text.rlike(r"\}\s*\S"), F.coalesce(F.size(listed) == 1, F.lit(False))).otherwise(True)
+    typed = F.from_json(F.when(usable, text), read_schema, {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT_FIELD})
     clean = typed.isNotNull() & typed.getField(CORRUPT_FIELD).isNull()
-    keys = F.when(usable & ~clean, F.from_json(text, _KEYS_SCHEMA, {"mode": "PERMISSIVE"}))
+    keys = F.when(usable & ~clean, F.from_json(text, _KEYS_SCHEMA, JSON_OPTIONS))
     parts: list[Column] = []
     for f in schema.fields:
-        parts.append(typed.getField(f.name).alias(f.name))
+        field = typed.getField(f.name)
+        if isinstance(f.dataType, T.DoubleType):  # the reader also takes quoted text for these
+            quoted = (F.isnan(field) | (F.abs(field) == float("inf"))) & text.rlike(f'"{f.name}"\\s*:\\s*"')
+            field = F.when(~F.coalesce(quoted, F.lit(False)), field)
+        parts.append(field.alias(f.name))
     for f in schema.fields:
         present = F.when(clean, typed.getField(f.name).isNotNull()).otherwise(keys.getItem(f.name).isNotNull())
         parts.append(F.coalesce(present, F.lit(False)).alias(f"{f.name}__present"))

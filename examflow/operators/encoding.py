@@ -104,19 +104,14 @@ def validate_raw(raw: DataFrame, spec: RecordSpec = EXAM_RECORD, id_col: str = "
     return raw.select(F.col(id_col), (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"))
 
 
-def check_raw(raw: DataFrame, spec: RecordSpec = EXAM_RECORD) -> DataFrame:
-    """The raw rows with their ``reasons`` (see validation_reasons)."""
-    return raw.withColumn("reasons", validation_reasons(spec))
-
-
-def split_valid(raw: DataFrame, spec: RecordSpec = EXAM_RECORD, id_col: str = "exam_id",
-                checked: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """(encoded valid rows with the id, invalid raw rows with ``reasons``);
-    pass ``checked`` (``check_raw`` output) to reuse one validation pass."""
-    checked = checked if checked is not None else check_raw(raw, spec)
-    valid = encode_records(checked.where(F.size("reasons") == 0), spec, keep=[id_col])
-    invalid = checked.where(F.size("reasons") > 0)
-    return valid, invalid
+def tag_valid(raw: DataFrame, spec: RecordSpec = EXAM_RECORD, id_col: str = "exam_id") -> DataFrame:
+    """id, ``reasons``, ``valid``, the ``encoded`` record of a valid row and
+    the ``raw`` columns of an invalid one (null for the others)."""
+    valid = F.size("reasons") == 0
+    return raw.withColumn("reasons", validation_reasons(spec)).select(
+        id_col, "reasons", valid.alias("valid"),
+        F.when(valid, F.struct(*[encode_field(f).alias(f.name) for f in spec.fields])).alias("encoded"),
+        F.when(~valid, F.struct(*raw.columns)).alias("raw"))
 
 
 def count_defaulted_fields(raw: DataFrame, spec: RecordSpec = EXAM_RECORD) -> DataFrame:
@@ -147,5 +142,5 @@ def encode_label(raw: DataFrame, spec: RecordSpec = EXAM_RECORD) -> DataFrame:
 __all__ = [
     "encode_records", "clean_integer_fields", "clean_double_fields", "decode_flags",
     "map_category_codes", "rename_raw_columns", "select_record", "unmapped_category_values",
-    "validate_raw", "validation_reasons", "check_raw", "split_valid", "count_defaulted_fields", "encode_label",
+    "validate_raw", "validation_reasons", "tag_valid", "count_defaulted_fields", "encode_label",
 ]

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from examflow.operators import encoding, summary
-from examflow.operators.layout import persisted
 from examflow.plans import sqltext as S
 from examflow.session import work_dir
+from examflow.sinks.topic import publish, to_messages
+from examflow.sources.files import read_raw_exam_csv
 from examflow.sources.tables import read_table
 from examflow.spec import CATEGORY, EXAM_RECORD, FLAG, INT
 
@@ -91,20 +92,17 @@ UNMAPPED_CATEGORY_VALUES_SQL = " UNION ALL ".join(
 )
 
 
-def validate_raw_exams(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None,
-                       encoded_path: str | None = None) -> DataFrame:
-    """Per raw row: valid and the sorted failing raw columns. From one
-    validation pass, the invalid rows with their reasons are written to a
-    quarantine table and the valid rows, encoded, to the table passed on to
-    publishing (Parquet, at the given paths or under the shared folder)."""
-    raw = read_table(spark, tables_dir, RAW)
-    out = work_dir(spark, "raw_validation") if not (quarantine_path and encoded_path) else None
-    with persisted(encoding.check_raw(raw)) as checked:
-        valid, invalid = encoding.split_valid(raw, checked=checked)
-        invalid.write.mode("overwrite").parquet(quarantine_path or f"{out}/quarantine")
-        valid.write.mode("overwrite").parquet(encoded_path or f"{out}/encoded")
-    log.info("raw exam quarantine and encoded valid rows written under %s", out or quarantine_path)
-    return encoding.validate_raw(raw)
+def validate_raw_exams(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Per raw row: valid and the sorted failing raw columns.
+
+    One pass writes a Parquet table, partitioned by ``valid``, at
+    ``output_path`` or under the shared folder: valid rows carry their
+    ``encoded`` record, to pass on to publishing, and invalid ones the ``raw``
+    row, kept in quarantine with its reasons."""
+    out = output_path or work_dir(spark, "raw_validation")
+    encoding.tag_valid(read_table(spark, tables_dir, RAW)).write.mode("overwrite").partitionBy("valid").parquet(out)
+    log.info("encoded valid rows and quarantined raw rows written to %s", out)
+    return spark.read.parquet(out).select("exam_id", F.col("valid").cast("boolean").alias("valid"), "reasons")
 
 
 def _fails(f) -> str:
@@ -162,12 +160,20 @@ def publish_exam_messages(spark: SparkSession, tables_dir: str, topic: str = "ex
     """Encode every raw exam (repeats included) and publish one unkeyed
     JSON message per row to ``topic``; returns exam_id, topic and the
     message text of every message sent."""
-    from examflow.sinks.topic import publish, to_messages
-
     raw = read_table(spark, tables_dir, RAW)
-    msgs = to_messages(encoding.encode_records(raw, keep=["exam_id"]), topic, keep=["exam_id"])
-    destination = target or work_dir(spark, "topic_log")
-    publish(msgs, destination, topic, fmt)
-    sent = spark.read.parquet(destination) if fmt != "kafka" else None
-    log.info("published %s messages to %s", sent.count() if sent is not None else "all", topic)
-    return msgs.select("exam_id", "topic", F.col("value").cast("string").alias("value_text"))
+    publish_raw_exams(raw, target or work_dir(spark, "topic_log"), topic, fmt)
+    return to_messages(encoding.encode_records(raw, keep=["exam_id"]), topic, keep=["exam_id"]).select(
+        "exam_id", "topic", F.col("value").cast("string").alias("value_text"))
+
+
+def publish_exam_csv(spark: SparkSession, csv_path: str, target: str, topic: str = "exams.v1",
+                     fmt: str = "parquet") -> int:
+    """Publishes a raw export in header CSV files; returns the messages sent."""
+    return publish_raw_exams(read_raw_exam_csv(spark, csv_path), target, topic, fmt)
+
+
+def publish_raw_exams(raw: DataFrame, target: str, topic: str, fmt: str) -> int:
+    """Encodes and publishes raw exam rows; returns the messages this call sent."""
+    sent = publish(to_messages(encoding.encode_records(raw), topic), target, topic, fmt)
+    log.info("published %d messages to %s", sent, topic)
+    return sent

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -237,20 +238,19 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     models = load_models(weights, model_ids(weights))
     landed = spread(_landed(spark, tables_dir).where(F.col("target").isNotNull() & (F.col("target") >= 0)),
                     ["row_id"])
-    binary = [m.model_id for m in models if tuple(m.classes) == (0, 1)]
-    scored = scoring.score_many(landed, models, keep=["target"])
-    truth = F.when(F.col("model_id").isin(*binary) if binary else F.lit(False),
-                   (F.col("target") > 0).cast("int")).otherwise(F.col("target"))
-    counted = (scored.where(F.col("prediction").isNotNull())
-               .groupBy("model_id")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.when(F.col("prediction") == truth, 1).otherwise(0)).cast("bigint").alias("correct")))
-    all_models = spark.createDataFrame([(m.model_id,) for m in models], "model_id string")
-    return (all_models.join(counted, "model_id", "left")
-            .select("model_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"))
-            .withColumn("accuracy", F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("n")),
-                                               F.lit(0.0))))
+    parts = []
+    for i in range(0, len(models), 8):  # as many models as one projection's generated code can hold
+        group = models[i:i + 8]
+        rows = landed.select("target", *[linear.predict(m).alias(f"__p{k}") for k, m in enumerate(group)])
+        right = [F.col(f"__p{k}") == ((F.col("target") > 0).cast("int") if tuple(m.classes) == (0, 1)
+                                      else F.col("target")) for k, m in enumerate(group)]
+        counts = rows.agg(*[F.count(f"__p{k}").alias(f"n{k}") for k in range(len(group))],
+                          *[F.count_if(r).alias(f"c{k}") for k, r in enumerate(right)])
+        parts.append(counts.select(F.inline(F.array(*[F.struct(
+            F.lit(m.model_id).alias("model_id"), F.col(f"n{k}").alias("n"), F.col(f"c{k}").alias("correct"))
+            for k, m in enumerate(group)]))))
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "accuracy", F.coalesce(F.try_divide(F.col("correct").cast("double"), F.col("n")), F.lit(0.0)))
 
 
 def model_agreement(spark: SparkSession, tables_dir: str, model_a: str = "exam_lr_v1",
@@ -332,17 +332,30 @@ def train_holdout_model(spark: SparkSession, tables_dir: str, seed: int = 42, mo
     fit on the 80%, the holdout accuracy on the 20% (logged), and the Spark
     ML model saved (replacing an earlier one). Returns every trainable row
     with its split and prediction."""
-    landed = _landed(spark, tables_dir)
-    log.info("trainable rows: %(kept)d kept, %(left_out)d left out", training.count_left_out(landed))
-    rows = training.split_train_test(training.filter_trainable(landed), "row_id", (0.8, 0.2), seed)
-    spark_model = training.fit_logistic(rows.where(F.col("split") == training.TRAIN), family="multinomial")
-    target = model_path or work_dir(spark, "holdout_model")
-    spark_model.write().overwrite().save(target)
-    model = LinearModel.from_spark(spark_model, model_id)
-    out = rows.select("row_id", "split", "target", linear.predict(model).alias("prediction"))
-    acc = (out.where(F.col("split") == training.TEST)
-           .agg(F.avg((F.col("prediction") == F.col("target")).cast("double")).alias("accuracy")).first())
-    log.info("holdout accuracy %.4f; model saved to %s", (acc["accuracy"] or 0.0) if acc else 0.0, target)
+    scored = train_on_landed(_landed(spark, tables_dir), ["row_id"], model_path or work_dir(spark, "holdout_model"),
+                             model_id, seed)
+    return scored.where(F.col("split").isNotNull())
+
+
+def train_on_landed(landed: DataFrame, keys: list[str], model_path: str, model_id: str = "exam_holdout",
+                    seed: int = 42) -> DataFrame:
+    """Trains on landed records that ``keys`` identify, such as ``row_id`` or
+    ``partition`` and ``offset``. Saves the Spark ML model at ``model_path``,
+    replacing an earlier one, and scores every record with the saved copy.
+    Returns the keys, ``split`` (null for rows left out of training),
+    ``target`` and ``prediction``; accuracy and counts go to the log."""
+    split = training.split_column(F.concat_ws(":", *keys), (0.8, 0.2), seed)
+    rows = landed.withColumn("split", F.when(training.trainable_condition(), split))
+    training.fit_logistic(rows.where(F.col("split") == training.TRAIN), family="multinomial").write().overwrite().save(
+        model_path)
+    model = LinearModel.load_spark(model_path, model_id)
+    out = rows.select(*keys, "split", "target", linear.predict(model).alias("prediction"))
+    n = out.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.avg(
+        (F.col("prediction") == F.col("target")).cast("double")).alias("accuracy")).collect()
+    parts = {r["split"]: r for r in n}
+    log.info("rows left out of training: %d; holdout accuracy %s; model saved to %s",
+             parts[None]["n"] if None in parts else 0,
+             parts[training.TEST]["accuracy"] if training.TEST in parts else None, model_path)
     return out
 
 

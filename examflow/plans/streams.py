@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examflow.operators.models import LinearModel
+from examflow.operators.summary import log_summary
+from examflow.plans.records import train_on_landed
 from examflow.session import work_dir
+from examflow.sinks.files import LANDING_DAY, write_predictions
+from examflow.sources.files import read_landed_csv, read_log_lines
+from examflow.sources.fs import folder_names, path_exists
 from examflow.sources.tables import read_table
 from examflow.spec import DEFAULT_TOPIC, RECORD_FIELDS
 from examflow.streaming import jobs
@@ -29,57 +34,58 @@ def table_log(tables_dir: str, name: str = "exam_messages") -> str:
 # ---- streaming queries -------------------------------------------------------
 
 def run_replay(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-               fmt: str = "parquet", trigger: dict | None = None, dedupe_within: str | None = None,
+               fmt: str = "parquet", trigger: dict | None = None,
                source_options: dict | None = None) -> StreamingQuery:
     """Raw envelopes of the topic from its first message, each position once."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within, fmt)
-    return jobs.start_file_sink(jobs.envelope_text(env), output_path, checkpoint, trigger=trigger)
+    env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
+    return jobs.start_file_sink(jobs.once_per_position(jobs.envelope_text(env), fmt), output_path, checkpoint, trigger=trigger)
 
 
 def run_follow(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
-               fmt: str = "parquet", trigger: dict | None = None, dedupe_within: str | None = None,
+               fmt: str = "parquet", trigger: dict | None = None,
                source_options: dict | None = None) -> StreamingQuery:
     """Raw envelopes published after this checkpoint's first start."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "latest", checkpoint, fmt, options=source_options), dedupe_within, fmt)
-    return jobs.start_file_sink(jobs.envelope_text(env), output_path, checkpoint, trigger=trigger)
+    env = topic_stream(spark, source, topic, "latest", checkpoint, fmt, options=source_options)
+    return jobs.start_file_sink(jobs.once_per_position(jobs.envelope_text(env), fmt), output_path, checkpoint, trigger=trigger)
 
 
 def run_landing(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
                 fmt: str = "parquet", sink_format: str = "parquet", trigger: dict | None = None,
-                dedupe_within: str | None = None, source_options: dict | None = None) -> StreamingQuery:
+                source_options: dict | None = None, by_day: bool = False) -> StreamingQuery:
     """Parse every message of the topic from the earliest offset into the
     14 typed fields and land it once per position (unparsable messages
     land as all-null rows). Restarting with the same checkpoint continues
-    where the last run stopped."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), dedupe_within, fmt)
-    return jobs.start_file_sink(jobs.parsed_records(env), output_path, checkpoint, fmt=sink_format, trigger=trigger)
+    where the last run stopped. ``by_day`` adds the landing day as a partition
+    column, so that finished days can be compacted while landing goes on."""
+    env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
+    landed = jobs.once_per_position(jobs.parsed_records(env), fmt)
+    if by_day:
+        landed = landed.withColumn(LANDING_DAY, F.current_date())
+    return jobs.start_file_sink(landed, output_path, checkpoint, fmt=sink_format, trigger=trigger,
+                                partition_by=[LANDING_DAY] if by_day else None)
 
 
 def run_scoring(spark: SparkSession, source: str, model: LinearModel, table_path: str, log_path: str,
                 checkpoint: str, topic: str = DEFAULT_TOPIC, fmt: str = "parquet", starting: str = "latest",
-                console: bool = True, trigger: dict | None = None, dedupe_within: str | None = None,
+                console: bool = True, trigger: dict | None = None,
                source_options: dict | None = None) -> StreamingQuery:
     """Score messages published after the first start; one foreachBatch
     feeds the console, the prediction table and the batch-keyed log from
     a single scoring of each micro-batch and a single checkpoint."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options), dedupe_within, fmt)
-    scored = jobs.scored_records(env, model)
-    return (scored.writeStream.foreachBatch(jobs.fan_out_writer(table_path, log_path, console))
+    env = topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options)
+    scored = jobs.once_per_position(jobs.scored_records(env, model), fmt).withColumn(
+        "model_id", F.lit(model.model_id))
+    return (scored.writeStream.foreachBatch(jobs.fan_out_writer(table_path, log_path, checkpoint, console))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def run_console(spark: SparkSession, source: str, model: LinearModel, checkpoint: str, topic: str = DEFAULT_TOPIC,
                 fmt: str = "parquet", starting: str = "latest", trigger: dict | None = None,
                 source_options: dict | None = None) -> StreamingQuery:
-    """Each micro-batch's predictions on the console, cells untruncated."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options), fmt=fmt)
-    return (jobs.scored_records(env, model).writeStream.format("console").option("truncate", "false")
-            .option("numRows", 1000).option("checkpointLocation", checkpoint)
+    """Each micro-batch's predictions on the console: every class with its messages."""
+    env = topic_stream(spark, source, topic, starting, checkpoint, fmt, options=source_options)
+    return (jobs.once_per_position(jobs.scored_records(env, model), fmt).writeStream
+            .foreachBatch(lambda batch, _: jobs.show_class_counts(batch)).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -88,10 +94,9 @@ def run_parse_counts(spark: SparkSession, source: str, output_path: str, checkpo
                      source_options: dict | None = None) -> StreamingQuery:
     """Running messages / ok / quarantined per partition in checkpointed
     state; each micro-batch publishes the updated counts."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), fmt=fmt)
-    counts = jobs.partition_counts(jobs.message_status(env))
-    return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path))
+    env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
+    counts = jobs.partition_counts(jobs.once_per_position(jobs.parse_status(env), fmt))
+    return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path, checkpoint))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
@@ -99,18 +104,18 @@ def run_class_counts(spark: SparkSession, source: str, model: LinearModel, outpu
                      topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None,
                      source_options: dict | None = None) -> StreamingQuery:
     """Running counts of predicted classes (null included) in checkpointed state."""
-    env = jobs.dedupe_deliveries(
-        topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options), fmt=fmt)
-    counts = jobs.prediction_counts(jobs.scored_records(env, model))
-    return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path))
+    env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
+    counts = jobs.prediction_counts(jobs.once_per_position(jobs.scored_records(env, model), fmt))
+    return (counts.writeStream.outputMode("complete").foreachBatch(jobs.snapshot_writer(output_path, checkpoint))
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The counts published by the last micro-batch."""
-    df = spark.read.parquet(path)
-    last = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+def latest_snapshot(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """The counts that the query with this checkpoint published last."""
+    first = jobs.batch_folder(path, checkpoint, spark, 0)
+    done = [int(name.removeprefix("batch_id=")) for name in folder_names(spark, first.rpartition("/")[0])
+            if path_exists(spark, f"{first.rpartition('/')[0]}/{name}/_SUCCESS")]
+    return spark.read.parquet(jobs.batch_folder(path, checkpoint, spark, max(done)))
 
 
 def drain(query: StreamingQuery) -> None:
@@ -140,7 +145,7 @@ def stream_parse_counts(spark: SparkSession, tables_dir: str, topic: str = DEFAU
     """Running per-partition counts of messages, usable records and quarantined messages, drained."""
     out = work_dir(spark, "parse_counts")
     drain(run_parse_counts(spark, table_log(tables_dir), f"{out}/counts", f"{out}/checkpoint", topic))
-    return latest_snapshot(spark, f"{out}/counts").select("partition", "messages", "ok", "quarantined")
+    return latest_snapshot(spark, f"{out}/counts", f"{out}/checkpoint").select("partition", "messages", "ok", "quarantined")
 
 
 def stream_class_counts(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_l2_v2",
@@ -149,7 +154,28 @@ def stream_class_counts(spark: SparkSession, tables_dir: str, model_id: str = "e
     model = LinearModel.from_weights(read_table(spark, tables_dir, "model_weights"), model_id)
     out = work_dir(spark, "class_counts")
     drain(run_class_counts(spark, table_log(tables_dir), model, f"{out}/counts", f"{out}/checkpoint", topic))
-    return latest_snapshot(spark, f"{out}/counts").select("prediction", "n")
+    return latest_snapshot(spark, f"{out}/counts", f"{out}/checkpoint").select("prediction", "n")
+
+
+def summarize_scored_stream(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_l2_v2",
+                            topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Scores the whole topic as a stream, logs the predictions, and reports
+    each class's lines and share from the log folder."""
+    model = LinearModel.from_weights(read_table(spark, tables_dir, "model_weights"), model_id)
+    out = work_dir(spark, "summarized_stream")
+    drain(run_scoring(spark, table_log(tables_dir), model, f"{out}/table", f"{out}/log", f"{out}/checkpoint", topic,
+                      starting="earliest"))
+    return log_summary(read_log_lines(spark, f"{out}/log"))
+
+
+def land_train_score(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Lands the topic as CSV, trains and saves a model on the landed folder,
+    and writes and returns the saved model's predictions for all of it."""
+    out = work_dir(spark, "land_train_score")
+    drain(run_landing(spark, table_log(tables_dir), f"{out}/landed", f"{out}/checkpoint", topic, sink_format="csv"))
+    scored = train_on_landed(read_landed_csv(spark, f"{out}/landed"), ["partition", "offset"], f"{out}/model")
+    write_predictions(scored, f"{out}/predictions")
+    return scored
 
 
 def landed_vs_published_reconciliation(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:

@@ -22,3 +22,9 @@ def location_bytes(spark: SparkSession, location: str) -> int:
     """Total bytes under a folder, from one content summary (no file is opened)."""
     fs, path = _fs_path(spark, location)
     return int(fs.getContentSummary(path).getLength())
+
+
+def folder_names(spark: SparkSession, location: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    fs, path = _fs_path(spark, location)
+    return [str(x.getPath().getName()) for x in fs.listStatus(path)] if fs.exists(path) else []

@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from examflow.functions import linear
-from examflow.functions.payloads import parse_payload, payload_text, quarantine_reason
-from examflow.operators.messages import POSITION
-from examflow.operators.models import LinearModel
+from examflow.functions.payloads import parse_payload, payload_text
+from examflow.operators.messages import message_status
+from examflow.operators.models import MAX_CLASSES, LinearModel
 from examflow.sinks.files import prediction_lines
 from examflow.spec import EXAM_RECORD, FEATURES, RECORD_FIELDS
 
 
-def dedupe_deliveries(envelopes: DataFrame, within: str | None = None, fmt: str = "parquet",
-                      mode: str | None = None) -> DataFrame:
-    """One row per log position.
-
-    ``mode`` is ``exact`` (state keeps every position seen), ``within``
-    (positions forgotten once the event-time watermark passes ``within``;
-    bounded state, safe when the delay exceeds the largest lateness) or
-    ``none``. By default a file log is de-duplicated exactly, and a Kafka
-    topic not at all: one query never receives a Kafka offset twice (offset
-    ranges are checkpointed and a re-run batch replays the same range into
-    idempotent sinks), so no state is needed."""
-    if mode is None:
-        mode = "within" if within else ("none" if fmt == "kafka" else "exact")
-    if mode == "none":
-        return envelopes
-    if mode == "within":
-        if not within:
-            raise ValueError("mode 'within' needs a delay")
-        return envelopes.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(POSITION)
-    return envelopes.dropDuplicates(POSITION)
+def once_per_position(rows: DataFrame, fmt: str = "parquet") -> DataFrame:
+    """One row per log position of a topic, for rows that carry ``partition``
+    and ``offset``. Apply it to the columns a job keeps, so that whole payloads
+    are not shuffled.
+
+    A file log may deliver a position again, at any time later, so its state
+    keeps every position seen. A Kafka query never receives an offset twice
+    (offset ranges are checkpointed, and a batch that runs again replays the
+    same range into idempotent sinks), so it needs no state."""
+    return rows if fmt == "kafka" else rows.dropDuplicates(["partition", "offset"])
 
 
 def envelope_text(envelopes: DataFrame) -> DataFrame:
@@ -57,21 +49,19 @@ def scored_records(envelopes: DataFrame, model: LinearModel) -> DataFrame:
         "partition", "offset", linear.predict(model).alias("prediction"))
 
 
-def message_status(envelopes: DataFrame) -> DataFrame:
+def parse_status(envelopes: DataFrame) -> DataFrame:
     """partition, offset and status (``ok`` / ``quarantined``) of each message."""
-    p = parse_payload(F.col("value"), EXAM_RECORD, True)
-    reason = quarantine_reason(F.col("__p"), RECORD_FIELDS, ["oldpeak"])
-    return envelopes.select("partition", "offset", p.alias("__p")).select(
-        "partition", "offset", F.when(reason.isNull(), "ok").otherwise("quarantined").alias("status"))
+    return message_status(envelopes, keep=["partition", "offset"]).drop("reason")
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                    trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, options: dict | None = None,
+                    partition_by: list[str] | None = None) -> StreamingQuery:
     """Append to a file sink (exactly once via its commit log)."""
     w = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     if fmt == "csv":
         w = w.option("header", "true")
-    w = w.options(**(options or {}))
+    w = w.options(**(options or {})).partitionBy(*(partition_by or []))
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
@@ -81,29 +71,44 @@ def write_batch_log(batch: DataFrame, batch_id: int, log_path: str, prediction_c
     prediction_lines(batch, prediction_col).write.mode("overwrite").text(f"{log_path}/batch_id={batch_id}")
 
 
-def fan_out_writer(table_path: str, log_path: str, console: bool = False):
+def batch_folder(path: str, checkpoint: str, spark: SparkSession, batch_id: int) -> str:
+    """Where a micro-batch of the query with this checkpoint writes under
+    ``path``. A new checkpoint counts its batches from 0 again, so the query's
+    own id, which the checkpoint keeps, stands above the batch id."""
+    identity = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"{path}/query={identity}/batch_id={batch_id}"
+
+
+def show_class_counts(batch: DataFrame) -> None:
+    """A micro-batch's predictions on the console: one line per predicted
+    class with its messages, null for those that cannot be scored."""
+    prediction_counts(batch).orderBy(F.asc_nulls_last("prediction")).show(MAX_CLASSES + 1, truncate=False)
+
+
+def fan_out_writer(table_path: str, log_path: str, checkpoint: str, console: bool = False):
     """foreachBatch function feeding the prediction table and the log from
-    one scoring of the batch. Each output is replaced per batch id, so a
-    batch re-run after a failure leaves neither output short or doubled;
+    one scoring of the batch. Each output is replaced per query and batch id,
+    so a batch re-run after a failure leaves neither output short or doubled;
     an exception in either write stops the query."""
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if console:  # a monitoring preview: up to 1000 rows per batch, cells untruncated
-                batch.select("partition", "offset", "prediction").show(n=1000, truncate=False)
-            batch.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-            write_batch_log(batch, batch_id, log_path)
+            if console:
+                show_class_counts(batch)
+            batch.write.mode("overwrite").parquet(batch_folder(table_path, checkpoint, spark, batch_id))
+            prediction_lines(batch).write.mode("overwrite").text(batch_folder(log_path, checkpoint, spark, batch_id))
         finally:
             batch.unpersist()
     return write
 
 
-def snapshot_writer(path: str):
+def snapshot_writer(path: str, checkpoint: str):
     """foreachBatch function for running aggregates in complete mode: each
     batch writes the full current counts under its batch id; readers take
     the latest."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(batch_folder(path, checkpoint, batch.sparkSession, batch_id))
     return write
 
 
@@ -120,6 +125,6 @@ def prediction_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
-__all__ = ["dedupe_deliveries", "envelope_text", "parsed_records", "scored_records", "message_status",
-           "start_file_sink", "write_batch_log", "fan_out_writer", "snapshot_writer", "partition_counts",
+__all__ = ["once_per_position", "envelope_text", "parsed_records", "scored_records", "parse_status", "batch_folder",
+           "show_class_counts", "start_file_sink", "write_batch_log", "fan_out_writer", "snapshot_writer", "partition_counts",
            "prediction_counts"]

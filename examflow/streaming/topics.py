@@ -8,29 +8,29 @@ the query was stopped are still delivered after a restart.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.sources.fs import path_exists
+from examflow.sources.fs import folder_names, path_exists
 from examflow.sources.topic import log_end_offsets, read_topic_stream
 from examflow.spec import DEFAULT_TOPIC
 
 
-def _start_file(checkpoint: str) -> str:
-    return checkpoint.rstrip("/") + "_start_offsets"
-
-
 def first_start_offsets(spark: SparkSession, source: str, topic: str, checkpoint: str,
                         fmt: str = "parquet") -> dict[int, int]:
     """The per-partition start saved at the first start, or the current log
-    end (then saved) when this checkpoint has never started."""
-    path = _start_file(checkpoint)
-    if path_exists(spark, path):
-        rows = spark.read.schema("partition int, offset bigint").json(path).collect()
+    end (then saved) when this checkpoint has never started. A start that
+    ended while saving left no finished attempt, and no message was read."""
+    saved = checkpoint.rstrip("/") + "_start_offsets"
+    done = [f"{saved}/{name}" for name in folder_names(spark, saved) if path_exists(spark, f"{saved}/{name}/_SUCCESS")]
+    if done:
+        rows = spark.read.schema("partition int, offset bigint").json(min(done)).collect()
         return {int(r["partition"]): int(r["offset"]) for r in rows}
     ends = log_end_offsets(spark, source, topic, fmt)
-    data = [(p, o) for p, o in sorted(ends.items())]
-    spark.createDataFrame(data, "partition int, offset bigint").coalesce(1).write.mode("errorifexists").json(path)
+    spark.createDataFrame(sorted(ends.items()), "partition int, offset bigint").coalesce(1).write.json(
+        f"{saved}/attempt-{uuid.uuid4().hex}")
     return ends
 
 

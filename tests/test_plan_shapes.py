@@ -1,7 +1,9 @@
 """Physical plans keep their shape: no shuffle or Python evaluation in
 encode -> score, filters and column pruning reach the Parquet scan."""
 
-from examflow.plans import evaluation, exams, messages, records
+from examflow.operators.messages import tag_quarantine
+from examflow.plans import evaluation, exams, records
+from examflow.sources.tables import read_table
 
 
 def plan(df) -> str:
@@ -28,7 +30,7 @@ def test_filters_reach_the_scan(spark, tables_dir):
 
 
 def test_message_jobs_shuffle_once_on_position(spark, tables_dir):
-    p = plan(messages.quarantine_bad_messages(spark, tables_dir))
+    p = plan(tag_quarantine(read_table(spark, tables_dir, "exam_messages")))
     assert p.count("Exchange hashpartitioning") == 1
 
 

@@ -83,14 +83,14 @@ def test_failed_output_stops_query_and_restart_repairs(spark):
     envelopes(spark, range(0, 4)).write.mode("append").parquet(log)
 
     def start(writer):
-        env = jobs.dedupe_deliveries(topic_stream(spark, log, "exams.v1", "earliest", f"{out}/ck"))
-        return (jobs.scored_records(env, model).writeStream.foreachBatch(writer)
+        env = topic_stream(spark, log, "exams.v1", "earliest", f"{out}/ck")
+        return (jobs.once_per_position(jobs.scored_records(env, model)).writeStream.foreachBatch(writer)
                 .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
 
-    good = jobs.fan_out_writer(f"{out}/t", f"{out}/l")
+    good = jobs.fan_out_writer(f"{out}/t", f"{out}/l", f"{out}/ck")
 
     def failing(batch, batch_id):
-        batch.write.mode("overwrite").parquet(f"{out}/t/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(jobs.batch_folder(f"{out}/t", f"{out}/ck", spark, batch_id))
         raise RuntimeError("log output unavailable")  # made up for the test: the second output fails
 
     q = start(failing)
@@ -115,7 +115,7 @@ def test_running_counts_survive_restart(spark):
     envelopes(spark, range(4, 9)).unionByName(envelopes(spark, [9], value="junk")).write.mode("append").parquet(log)
     streams.drain(streams.run_parse_counts(spark, log, f"{out}/c", f"{out}/ck"))
     got = {r["partition"]: (r["messages"], r["ok"], r["quarantined"])
-           for r in streams.latest_snapshot(spark, f"{out}/c").collect()}
+           for r in streams.latest_snapshot(spark, f"{out}/c", f"{out}/ck").collect()}
     assert got == {0: (4, 3, 1), 1: (3, 3, 0), 2: (3, 3, 0)}
 
 
@@ -139,24 +139,87 @@ def test_reconcile_counts_missing_doubled_and_unknown(spark):
     assert (r["published"], r["landed"], r["missing"], r["doubled"], r["unknown"]) == (3, 4, 1, 1, 1)
 
 
-def test_dedupe_mode_follows_the_transport(spark):
-    from examflow.streaming.jobs import dedupe_deliveries
+def test_only_file_logs_need_deduplication(spark):
+    from examflow.streaming.jobs import once_per_position
     # Made-up envelopes: offset 1 is delivered twice.
     df = envelopes(spark, [0, 1, 1, 2])
-    assert dedupe_deliveries(df, fmt="parquet").count() == 3
-    assert dedupe_deliveries(df, fmt="kafka").count() == 4
-    assert dedupe_deliveries(df, fmt="kafka", mode="exact").count() == 3
+    assert once_per_position(df, "parquet").count() == 3
+    assert once_per_position(df, "kafka").count() == 4
 
 
-def test_console_view_sees_only_later_messages(spark):
+def test_console_view_accounts_for_every_later_message(spark, capfd):
     base = tempfile.mkdtemp(prefix="run-")
     log, ck = os.path.join(base, "log"), os.path.join(base, "ck")
     model = LinearModel("m", (0, 1), (0.0, -1.0), (tuple([0.0] * 13), tuple([0.01] + [0.0] * 12)))
     envelopes(spark, range(0, 4)).write.mode("append").parquet(log)
-    first = streams.run_console(spark, log, model, ck)
-    streams.drain(first)
-    envelopes(spark, range(4, 7)).write.mode("append").parquet(log)
-    second = streams.run_console(spark, log, model, ck)
-    streams.drain(second)
-    shown = sum(p["sink"].get("numOutputRows", 0) or 0 for p in first.recentProgress + second.recentProgress)
-    assert shown == 3
+    streams.drain(streams.run_console(spark, log, model, ck))
+    envelopes(spark, range(4, 5004)).unionByName(envelopes(spark, [9000], value="junk")).write.mode("append").parquet(log)
+    capfd.readouterr()
+    streams.drain(streams.run_console(spark, log, model, ck))
+    shown = [x.split("|")[1:3] for x in capfd.readouterr().out.splitlines() if x.startswith("|")][1:]
+    assert {a.strip(): int(b) for a, b in shown} == {"0": 5000, "NULL": 1}
+
+
+def test_second_checkpoint_keeps_earlier_predictions(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    log, out = os.path.join(base, "log"), os.path.join(base, "score")
+    first = LinearModel("old", (0, 1), (0.0, -1.0), (tuple([0.0] * 13), tuple([0.01] + [0.0] * 12)))
+    second = LinearModel("new", (0, 1), (0.0, 1.0), (tuple([0.0] * 13), tuple([0.01] + [0.0] * 12)))
+    envelopes(spark, range(0, 4)).write.mode("append").parquet(log)
+    streams.drain(streams.run_scoring(spark, log, first, f"{out}/t", f"{out}/l", f"{out}/ck1", starting="earliest"))
+    streams.drain(streams.run_scoring(spark, log, second, f"{out}/t", f"{out}/l", f"{out}/ck2"))
+    envelopes(spark, range(4, 9)).write.mode("append").parquet(log)
+    streams.drain(streams.run_scoring(spark, log, second, f"{out}/t", f"{out}/l", f"{out}/ck2"))
+    table = sorted((r["offset"], r["model_id"], r["prediction"]) for r in spark.read.parquet(f"{out}/t").collect())
+    assert table == [(i, "old", 0) for i in range(4)] + [(i, "new", 1) for i in range(4, 9)]
+    assert sorted(r[0] for r in spark.read.text(f"{out}/l").collect()) == ["0"] * 4 + ["1"] * 5
+
+
+def test_interrupted_first_start_never_delivers_older_messages(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    log, out = os.path.join(base, "log"), os.path.join(base, "follow")
+    envelopes(spark, range(0, 5)).write.mode("append").parquet(log)
+    os.makedirs(f"{out}/ck_start_offsets/attempt-0")  # a start that died while saving
+    streams.drain(streams.run_follow(spark, log, f"{out}/data", f"{out}/ck"))
+    envelopes(spark, range(5, 7)).write.mode("append").parquet(log)
+    streams.drain(streams.run_follow(spark, log, f"{out}/data", f"{out}/ck"))
+    assert sorted(r["offset"] for r in spark.read.parquet(f"{out}/data").collect()) == [5, 6]
+
+
+def test_very_late_message_is_delivered(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    log, out = os.path.join(base, "log"), os.path.join(base, "late")
+    envelopes(spark, [0]).write.mode("append").parquet(log)
+    streams.drain(streams.run_replay(spark, log, f"{out}/data", f"{out}/ck"))
+    old = envelopes(spark, [1]).withColumn("timestamp", F.expr("timestamp - interval 3 days"))
+    old.write.mode("append").parquet(log)
+    streams.drain(streams.run_replay(spark, log, f"{out}/data", f"{out}/ck"))
+    assert spark.read.parquet(f"{out}/data").count() == 2
+
+
+def test_days_are_compacted_while_landing_goes_on(spark):
+    from examflow.sinks.files import compact_days, read_landed_days
+    base = tempfile.mkdtemp(prefix="run-")
+    log, live, compacted = (os.path.join(base, x) for x in ("log", "landed", "compacted"))
+
+    def land(offsets):
+        envelopes(spark, offsets).write.mode("append").parquet(log)
+        streams.drain(streams.run_landing(spark, log, live, f"{base}/ck", by_day=True))
+
+    land(range(0, 5))
+    compact_days(spark, live, compacted, "2000-01-01")  # no day has ended
+    assert read_landed_days(spark, live, compacted).count() == 5
+    compact_days(spark, live, compacted, "2999-01-01")  # as if today were over
+    assert read_landed_days(spark, live, compacted).count() == 5
+    spark.createDataFrame([(9, "2999-01-01")], "offset long, landed_on string").selectExpr(
+        "0 as partition", "offset", "cast(landed_on as date) landed_on").write.partitionBy("landed_on").parquet(f"{base}/later")
+    later = read_landed_days(spark, f"{base}/later", compacted)
+    assert later.select("offset").distinct().count() == 6
+
+
+def test_landed_csv_trains_and_scores_the_same_rows(spark, tables_dir):
+    scored = streams.land_train_score(spark, tables_dir)
+    landed = spark.read.parquet(f"{tables_dir}/exam_messages.parquet").where("topic = 'exams.v1'")
+    assert scored.count() == landed.select("partition", "offset").distinct().count()
+    split = {r["split"]: r["count"] for r in scored.groupBy("split").count().collect()}
+    assert 0.75 < split["train"] / (split["train"] + split["test"]) < 0.85
