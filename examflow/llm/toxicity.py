@@ -99,14 +99,17 @@ def kneser_ney_ratios(counts: dict[int, dict[str, int]]) -> tuple[dict[str, floa
     ratios, backoffs = {}, {}
     for gram in sorted(counts[0].keys() | counts[1].keys(), key=len):
         history = gram[:-1]
+        found = []
         for k in (0, 1):
             lower = chance[k].get(gram[1:], 0.0) if history else (shared[gram] + 1) / (every + 1000)
-            total = totals[k][history]
-            chance[k][gram] = (max(counts[k].get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds[k][history] * lower
-                               ) / total if total else lower
-        ratios[gram] = math.log(chance[1][gram] / chance[0][gram])
+            total = totals[k].get(history, 0)
+            found.append((max(counts[k].get(gram, 0) - DISCOUNT, 0) + DISCOUNT * kinds[k].get(history, 0) * lower
+                          ) / total if total else lower)
+            if len(gram) < ORDER:  # only longer grams ask for it
+                chance[k][gram] = found[k]
+        ratios[gram] = math.log(found[1] / found[0])
     for history in totals[0].keys() | totals[1].keys():
-        weight = [DISCOUNT * kinds[k][history] / totals[k][history] if totals[k][history] else 1.0 for k in (0, 1)]
+        weight = [DISCOUNT * kinds[k][history] / totals[k][history] if history in totals[k] else 1.0 for k in (0, 1)]
         backoffs[history] = math.log(weight[1] / weight[0])
     return ratios, backoffs
 
@@ -128,7 +131,7 @@ def logistic_weights(rows: np.ndarray, labels: np.ndarray, counts: np.ndarray,
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic", max_texts: int = 5_000) -> ToxicityModel:
+                   text_col: str = "text", label_col: str = "toxic", max_texts: int = 4_000) -> ToxicityModel:
     """A model from the labelled rows of ``docs`` for which ``usable`` holds.
 
     At most ``max_texts`` labelled rows are read, half of them of each label,
@@ -153,12 +156,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
             rows = [(k, g, n) for k, w in words.items() for g, n in gram_counts(w).items()]
             return dict(zip(("label", "gram", "n"), zip(*rows, strict=True) if rows else ([], [], []), strict=True))
         return count
-    counted = map_batches(texts.where("not __fit"), make, "label int, gram string, n bigint").groupBy(
-        "label", "gram").agg(F.sum("n").alias("n")).toPandas()
-    counts = {k: dict(zip(part["gram"], part["n"], strict=True)) for k, part in counted.groupby("label")}
-    if len(counts) < 2:
+    counted = map_batches(texts.where("not __fit"), make, "label int, gram string, n bigint").groupBy("gram").agg(
+        *[F.sum(F.when(F.col("label") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1)]).toPandas()
+    counts = {k: {g: n for g, n in zip(counted["gram"], counted[f"n{k}"].tolist(), strict=True) if n} for k in (0, 1)}
+    del counted
+    if not counts[0] or not counts[1]:
         return ToxicityModel()
     model = ToxicityModel(*kneser_ney_ratios(counts))
+    del counts
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fit = texts.where("__fit").mapInArrow(_measured(shared), "label int, ratio double, share double").toPandas()
     if fit["label"].nunique() == 2:
