@@ -45,7 +45,7 @@ from examflow.llm.rows import (
 )
 
 #: A search task holds at most about this many n-grams of one group, or two blocks of it.
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 600_000
 #: Counters of a set's sketch. Two sets differ in at least as many n-grams as their counters do.
 SKETCH = 256
 #: N-grams that up to this many sets offer are counted for each pair of them.

@@ -24,7 +24,7 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
 class WordHashes(dict):
     """64-bit hashes of words as bytes, remembered up to a fixed number of words."""
 
-    LIMIT = 500_000
+    LIMIT = 200_000
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.LIMIT:

@@ -56,7 +56,7 @@ class ToxicityModel:
         words = WORD.findall((text or "").lower())
         if not words:
             return 0.0, 0.0
-        if len(known) > 500_000:
+        if len(known) > 200_000:
             known.clear()
         for word in set(words):
             if word not in known:
