@@ -166,7 +166,7 @@ def test_fingerprints_follow_shared_text(spark, docs):
 
 
 def test_licence_notices_are_found(spark):
-    rows = [(1, "Some text.\nlicensed under the APACHE license, version 2.0\nMore.", "x"), (2, None, "x"), (3, "", "x"),
+    rows = [(1, "A first line of a few words.\nlicensed under the APACHE license, version 2.0\nAnd more words after it.", "x"), (2, None, "x"), (3, "", "x"),
             (4, "Released under the MIT License.", "x"), (5, prose(5, 300), "x")]
     found = scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r["doc_id"], r["line"], r["licence"]) for r in found} == {(1, 2, "Apache-2.0"), (4, 1, "MIT")}
