@@ -111,7 +111,7 @@ def common_ngrams(docs: DataFrame, text_col: str, n: int) -> DataFrame:
             top = top[np.argsort(-times[top], kind="stable")][:20_000]
             return {"ngram": grams[top].view(np.int64), "n": times[top]}
         return count
-    found = map_batches(docs.select(text_col), make, "ngram bigint, n bigint")
+    found = map_batches(docs.select(text_col), make, "ngram bigint, n bigint", rows=10_000)
     return found.groupBy("ngram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ngram").limit(COMMON_LIMIT)
 
 

@@ -37,7 +37,7 @@ class WordTokens(dict):
     tokenizer never joins letters across white space, so the ids of a text are
     those of its parts in a row."""
 
-    LIMIT = 250_000
+    LIMIT = 150_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer

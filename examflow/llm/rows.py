@@ -43,16 +43,18 @@ def distinct_sorted(values: np.ndarray) -> np.ndarray:
     return values[new]
 
 
-def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str) -> DataFrame:
-    """Rows made from Arrow batches. ``make`` runs once a task and returns the
-    function from a batch to its output columns, in the order of ``schema``."""
+def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], dict]], schema: str,
+                rows: int = 1000) -> DataFrame:
+    """Rows made from Arrow batches of at most ``rows`` rows. ``make`` runs once
+    a task and returns the function from a batch to its output columns, in the
+    order of ``schema``."""
     target = to_arrow(df.sparkSession, schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         each = make()
         for batch in batches:
-            if batch.num_rows:
-                yield record_batch(each(batch), target)
+            for start in range(0, batch.num_rows, rows):
+                yield record_batch(each(batch.slice(start, rows)), target)
     return df.mapInArrow(run, schema)
 
 
