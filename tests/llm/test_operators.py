@@ -3,16 +3,22 @@ included, against brute force, exact round trips or known answers."""
 
 import hashlib
 import itertools
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from examflow.llm import jaccard_join as J
+from examflow.llm import language_model as L
 from examflow.llm.compression_quality import drop_low_quality, judge_quality, repeated_words
 from examflow.llm.fingerprints import fingerprint_edits, fingerprints, likeness
+from examflow.llm.language_model import score_texts
 from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences, plan_packing
 from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
@@ -182,6 +188,49 @@ def test_quotations_rebuild_threads(spark):
     assert found[3]["own_text"] == "Fine, thanks." and found[3]["max_level"] == 2 and found[4]["own_text"] == ""
 
 
+def test_language_model_scores(spark, docs, monkeypatch):
+    source = [(r["doc_id"], (r["text"] or "").lower().split() + [None]) for r in docs.collect()]
+    seen = Counter(w for i, words in source if i % 3 for w in words)
+    total = sum(seen.values())
+    found = score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
+    assert len(found) == len(source)
+    expected = {i: (len(words), sum(w in seen for w in words), total, round(sum(
+        math.log10((seen[w] + 0.5) / (total + 0.5 * (len(seen) + 1))) for w in words), 6)) for i, words in source}
+    assert {r["doc_id"]: (r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 6)) for r in found} == expected
+    assert all(r["score"] < 0 for r in found)
+    monkeypatch.setattr(L, "COMMON_WORDS", 5)  # the others meet their counts in the join
+    joined = score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
+    for a, b in zip(found, joined, strict=True):
+        assert a[:4] == b[:4] and np.allclose(a[4:], b[4:])
+
+
+def test_language_model_beats_word_frequencies(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    held_out = F.col("doc_id") % 5 == 1
+    sums = score_texts(docs, ~held_out).where(held_out).agg(F.sum("score"), F.sum("base_score")).first()
+    assert sums[0] > sums[1]
+
+
+def test_language_model_without_training_texts(spark, docs):
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+    row = score_texts(docs.where("doc_id = 3"), F.lit(False)).first()
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0) and row["score"] < 0
+
+
+def test_word_probabilities_sum_to_one():
+    rng = np.random.default_rng(1)
+    kinds, parts = rng.integers(0, L.CLASSES, L.IDS), rng.integers(0, L.PARTS, L.IDS)
+    subwords = pd.DataFrame({"what": L.FIRSTS, "key": np.arange(200), "n": rng.integers(1, 9, 200)})
+    words = [rng.integers(1, 30, rng.integers(1, 9)) for _ in range(L.CLASSES)]  # counts of one-subword words by class
+    classes = pd.DataFrame({"class": np.arange(L.CLASSES), "n": [w.sum() for w in words], "v": [len(w) for w in words]})
+    model = L.WordModel.from_counts(L.Attention.new(), kinds, parts, subwords, classes)
+    ids, n = np.arange(L.IDS), np.zeros(L.IDS)
+    for k, counts in enumerate(words):
+        n[np.flatnonzero(kinds == k)[: len(counts)]] = counts
+    logs = np.concatenate([model.score(ids[i : i + 1], np.array([0]), n[i : i + 1])[0] for i in ids])
+    assert abs(np.exp(logs).sum() - 1) < 1e-3
+
+
 def test_pieces_round_trip(spark):
     texts = ["the cat sat  on a\nmat ", "", None, "日本 ▁x 🙂 ünï", " ", "a" * 200]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
