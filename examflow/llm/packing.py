@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import cache
+from itertools import filterfalse
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -49,9 +51,9 @@ class WordTokens(dict):
     def of_each(self, parts: list[str]) -> list[bytes]:
         if len(self) > self.LIMIT:
             self.clear()
-        if new := [x for x in set(parts) if x not in self]:
+        if new := [*filterfalse(self.__contains__, set(parts))]:
             for part, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[part] = np.array(coded.ids, "<u4").tobytes()
+                self[part] = array("I", coded.ids).tobytes()
         return list(map(self.__getitem__, parts))
 
 
