@@ -2,17 +2,20 @@
 
 Distinct words are cut into all substrings of bounded length, which meet the
 piece table in an equi-join. What matches are the edges of each word's
-lattice, and a higher-order aggregate folds them into the best path (Viterbi).
-Texts then look up the ids of their words.
+lattice, along which its characters are merged in the order of the pieces'
+scores (BPE). Texts then look up the ids of their words.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.llm.rows import map_batches
+
 SPACE = "▁"  # stands for the space before a word
 
 
@@ -33,45 +36,65 @@ def read_pieces(spark: SparkSession, model: str | None = None) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, id int, score double, byte int")
 
 
+def merge_symbols(length: int, scores: dict[tuple[int, int], float]) -> list[tuple[int, int]]:
+    """The parts of a word of ``length`` characters after all merges: of the
+    neighbours that make a piece, those with the best score join first, of
+    equally good ones the leftmost. ``scores`` has each piece by start and end."""
+    after, before = list(range(1, length + 1)), list(range(-1, length))  # where the part from here ends, the one up to here starts
+    heap = [(-scores[i, i + 2], i, i + 1, i + 2) for i in range(length - 1) if (i, i + 2) in scores]
+    heapq.heapify(heap)
+    while heap:
+        _, left, middle, right = heapq.heappop(heap)
+        if after[left] != middle or after[middle] != right:
+            continue  # one of the two has joined another part
+        after[left], after[middle], before[right] = right, 0, left
+        if left and (before[left], right) in scores:
+            heapq.heappush(heap, (-scores[before[left], right], before[left], left, right))
+        if right < length and (left, after[right]) in scores:
+            heapq.heappush(heap, (-scores[left, after[right]], left, right, after[right]))
+    parts = [(0, after[0])] if length else []
+    while parts and parts[-1][1] < length:
+        parts.append((parts[-1][1], after[parts[-1][1]]))
+    return parts
+
+
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word, ids`` for distinct ``word`` values that begin with the space
-    mark: the pieces with the greatest sum of scores. A character that no
-    piece spells costs its bytes' pieces and ten points each."""
-    bounds = pieces.agg(F.max(F.length("piece")).alias("longest"), F.min("score").alias("least"),
-                        F.min(F.when(F.col("byte") == 0, F.col("id"))).alias("zero")).first()
-    longest = bounds["longest"]
+    """``word, ids`` for distinct ``word`` values, with the spaces before them.
+    A character that no piece spells becomes the pieces of its bytes."""
+    known = pieces.collect()  # a vocabulary, which every task needs
+    sizes = {r["id"]: (len(r["piece"]), r["score"]) for r in known if r["piece"] is not None}
+    spelled = {r["byte"]: r["id"] for r in known if r["byte"] is not None}
+    longest = max(size for size, _ in sizes.values())
+    table = pieces.where("piece is not null").select(F.replace("piece", F.lit(SPACE), F.lit(" ")).alias("part"), "id")
     starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
     parts = starts.select("word", "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
     parts = parts.withColumn("part", F.substring("word", F.col("end") - F.col("size") + 1, F.col("size")))
-    # only the first character of a word is the mark; a text's own such characters are spelled in bytes
-    text = F.when(F.col("end") == F.col("size"), F.substring("part", 2, longest)).otherwise(F.col("part"))
-    parts = parts.withColumn("piece", F.when(~F.contains(text, F.lit(SPACE)), F.col("part")))
-    table = pieces.where("piece is not null").select("piece", "id", "score")
-    raw = F.hex(F.encode("part", "UTF-8"))
-    spelled = F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(2)), lambda i: (
-        F.conv(F.substring(raw, i, F.lit(2)), 16, 10).cast("int") + F.lit(bounds["zero"])))
-    edges = parts.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1").select(
-        "word", "end", F.struct("size", F.coalesce("score", (F.lit(bounds["least"]) - 10) * F.length(raw) / 2).alias("score"),
-                                F.when(F.col("id").isNotNull(), F.array("id")).otherwise(spelled).alias("ids")).alias("edge"))
-    steps = edges.groupBy("word", "end").agg(F.collect_list("edge").alias("edges")).groupBy("word").agg(
-        F.array_sort(F.collect_list(F.struct("end", "edges"))).alias("steps"))
-
-    def extend(paths, step):
-        def joined(edge):
-            before = F.element_at(paths, -edge["size"])
-            return F.struct((before["score"] + edge["score"]).alias("score"), F.concat(before["ids"], edge["ids"]).alias("ids"))
-        grown = F.concat(paths, F.array(F.array_max(F.transform(step["edges"], joined))))
-        return F.slice(grown, F.greatest(F.size(grown) - longest + 1, F.lit(1)), F.lit(longest))
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-    return steps.select("word", F.aggregate("steps", start, extend, lambda paths: F.element_at(paths, -1)["ids"]).alias("ids"))
+    edges = parts.join(F.broadcast(table), "part", "left").where("id is not null or size = 1").groupBy("word").agg(
+        F.collect_list(F.struct("end", "id")).alias("edges")).select("word", "edges.end", "edges.id")
+
+    def make():
+        def encode(batch):
+            coded = []
+            for word, ends, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                found = {(end - sizes[i][0], end): i for end, i in zip(ends, ids, strict=True) if i is not None}
+                own = []
+                for part in merge_symbols(len(word), {k: sizes[i][1] for k, i in found.items()}):
+                    own += [found[part]] if part in found else [spelled[x] for x in word[slice(*part)].encode()]
+                coded.append(own)
+            return {"word": batch.column(0), "ids": coded}
+        return encode
+    return map_batches(edges, make, "word string, ids array<int>")
 
 
 def encode_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, ids``: the piece ids of each whole text. Words are what stands
-    between single spaces. Null and empty texts have no ids. Ids of rows must
-    be unique: rows that repeat an id are encoded as one text."""
-    marked = docs.select(id_col, F.posexplode(F.when(F.col(text_col) != "", F.split(text_col, " "))).alias("at", "word")).select(
-        id_col, "at", F.concat(F.lit(SPACE), "word").alias("word"))
+    """``id, ids``: the piece ids of each whole text, as SentencePiece gives
+    them for a BPE model that leaves texts as they are. Only a text's own
+    characters that look like the space mark differ: they are spelled in bytes,
+    so that they are not read back as spaces. Words are cut before each run of
+    spaces, which no piece crosses. Null and empty texts have no ids. Ids of
+    rows must be unique: rows that repeat an id are encoded as one text."""
+    words = F.regexp_extract_all(F.concat(F.lit(" "), text_col), F.lit(" +[^ ]*"), F.lit(0))
+    marked = docs.where(F.col(text_col) != "").select(id_col, F.posexplode(words).alias("at", "word"))
     coded = encode_words(marked.select("word").distinct(), pieces)
     whole = marked.join(coded, "word").groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("w"))
     return docs.select(id_col).join(whole, id_col, "left").select(

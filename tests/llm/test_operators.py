@@ -239,6 +239,17 @@ def test_pieces_round_trip(spark):
     assert {r["doc_id"]: r["text"] for r in decode_texts(coded, pieces).collect()} == {i: t or "" for i, t in enumerate(texts)}
 
 
+def test_pieces_are_those_of_the_library(spark, docs):
+    import sentencepiece
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    real = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    texts = ["the information", "  two  and    five     spaces  ", "a\tb\r\n日本語🙂ünï ﬁ", "=" * 50 + "abcabcabc" * 9, None, ""]
+    texts += [r["text"] for r in real.select("text").union(docs.select("text")).collect()]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["ids"] for r in encode_texts(df, read_pieces(spark)).collect()}
+    assert found == {i: library.encode(t or "") for i, t in enumerate(texts)}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
     rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
