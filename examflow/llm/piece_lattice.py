@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,12 +102,11 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", tex
         id_col, F.coalesce(F.flatten(F.col("w.ids")), F.array().cast("array<int>")).alias("ids"))
 
 
-def decode_texts(coded: DataFrame, pieces: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``id, text`` from ``id, ids``, the inverse of :func:`encode_texts`."""
-    spelled = pieces.select("id", F.coalesce(F.hex(F.encode(F.replace("piece", F.lit(SPACE), F.lit(" ")), "UTF-8")),
-                                             F.lpad(F.hex("byte"), 2, "0")).alias("raw"))
-    parts = coded.select(id_col, F.posexplode("ids").alias("at", "id")).join(F.broadcast(spelled), "id").groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("at", "raw"))).alias("parts"))
-    text = F.unhex(F.array_join(F.col("parts.raw"), "")).cast("string")
-    return coded.select(id_col).join(parts, id_col, "left").select(
-        id_col, F.coalesce(F.substring(text, 2, 2**31 - 1), F.lit("")).alias("text"))
+def decode_texts(coded: DataFrame, pieces: DataFrame, id_col: str = "doc_id", others: Sequence[str] = ()) -> DataFrame:
+    """``id, text`` from ``id, ids``, the inverse of :func:`encode_texts`, with
+    the columns of ``coded`` that ``others`` names between them."""
+    raw = {r["id"]: (bytes([r["byte"]]) if r["piece"] is None else r["piece"].replace(SPACE, " ").encode()).hex()
+           for r in pieces.collect()}
+    spelled = F.split(F.lit(",".join(raw.get(i, "") for i in range(max(raw) + 1))), ",")  # one constant, so no join or shuffle
+    text = F.unhex(F.array_join(F.transform("ids", lambda i: F.get(spelled, i)), "")).cast("string")
+    return coded.select(id_col, *others, F.substring(text, 2, 2**31 - 1).alias("text"))

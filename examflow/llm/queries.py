@@ -12,7 +12,7 @@ from examflow.llm.jaccard_join import similar_classes
 from examflow.llm.language_model import score_texts
 from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences
-from examflow.llm.piece_lattice import encode_texts, read_pieces
+from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
 from examflow.session import work_dir
@@ -78,5 +78,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The SentencePiece ids of each document."""
-    return encode_texts(read_table(spark, tables_dir, "documents"), read_pieces(spark))
+    """The SentencePiece ids of each document, and the SHA-256 of the text that they decode to."""
+    pieces = read_pieces(spark)
+    coded = encode_texts(read_table(spark, tables_dir, "documents"), pieces)
+    return decode_texts(coded, pieces, others=["ids"]).select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))

@@ -22,6 +22,7 @@ from examflow.llm.language_model import score_texts
 from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences, plan_packing
 from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
+from examflow.llm.queries import document_pieces
 from examflow.llm.quotations import link_quotations
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
@@ -250,6 +251,13 @@ def test_pieces_are_those_of_the_library(spark, docs):
     assert found == {i: library.encode(t or "") for i, t in enumerate(texts)}
 
 
+def test_document_pieces_decode_to_the_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert {r["doc_id"]: r["decoded_sha256"] for r in document_pieces(spark, folder).collect()} == {
+        i: hashlib.sha256(t.encode()).hexdigest() for i, t in texts.items()}
+
+
 def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
     rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
