@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame
 
 from examflow.llm.rows import map_batches, words_of
 
-#: From this many bytes on: the lowest and highest ratio of compressed to raw bytes that whole texts may have.
+#: From this many bytes on: the lowest and highest ratio of compressed to raw bytes that whole texts may have. The
+#: lowest ones leave room below licences and other formal prose, which repeats its terms (0.32 to 0.37 from 8 KB on).
 WHOLE_LIMITS = (
-    (0, 0.00, 9.00), (128, 0.45, 1.10), (256, 0.44, 0.92), (512, 0.43, 0.84), (1024, 0.43, 0.76), (2048, 0.43, 0.70),
-    (4096, 0.41, 0.66), (8192, 0.395, 0.64), (16384, 0.375, 0.62), (65536, 0.35, 0.60),
+    (0, 0.00, 9.00), (128, 0.42, 1.10), (256, 0.36, 0.92), (512, 0.32, 0.84), (1024, 0.30, 0.76), (2048, 0.28, 0.70),
+    (4096, 0.26, 0.66), (8192, 0.24, 0.64), (16384, 0.22, 0.62), (65536, 0.20, 0.60), (1 << 20, 0.18, 0.60),
+    (1 << 24, 0.16, 0.60),
 )
 #: The band of each full chunk, and the share of chunks that may lie outside it.
-CHUNK_BYTES, CHUNK_LOW, CHUNK_HIGH, CHUNK_SHARE = 2048, 0.36, 0.75, 0.25
+CHUNK_BYTES, CHUNK_LOW, CHUNK_HIGH, CHUNK_SHARE = 2048, 0.28, 0.75, 0.25
 #: White space that separates words, and characters that count as symbols.
 SPACES, SYMBOLS = " \t\n\v\f\r", b"#*$%&|<>"
 STATISTICS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"

@@ -8,15 +8,17 @@ import os
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from examflow.llm import jaccard_join as J
 from examflow.llm import language_model as L
-from examflow.llm.compression_quality import drop_low_quality, judge_quality, repeated_words
+from examflow.llm.compression_quality import compression_bands, drop_low_quality, judge_quality, repeated_words
 from examflow.llm.fingerprints import fingerprint_edits, fingerprints, likeness
 from examflow.llm.language_model import score_texts
 from examflow.llm.licences import scan_licences
@@ -28,6 +30,7 @@ from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
 
 WORDS = [a + b for a in "bdfgklmnprst" for b in ("a", "e", "i", "o", "u", "an", "el", "or")]
+LICENCE_TEXTS = Path(L.__file__).parent / "licence_texts"
 SCHEMA = "doc_id long, text string, score string"
 
 
@@ -128,6 +131,19 @@ def test_compression_rules(spark):
     assert repeated_words(b"a b c x a b c y".split()) == 6
 
 
+def test_formal_and_long_texts_are_no_repetition(spark):
+    texts = [p.read_text() for p in sorted(LICENCE_TEXTS.glob("*.txt"))]
+    assert len(texts) >= 10
+    df = spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], SCHEMA)
+    assert all(r["kept"] for r in judge_quality(df).collect())
+    compressor = zstandard.ZstdCompressor(level=3)
+    real = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    joined = "\n".join(r["text"] for r in real.where("text is not null").orderBy("doc_id").collect()).encode()
+    for size in (100_000, 1_000_000, len(joined)):
+        assert compression_bands(joined[:size], compressor)[0]
+        assert not compression_bands((joined[:200] * (size // 200)), compressor)[0]
+
+
 def test_toxic_words_raise_the_score(spark):
     rng = random.Random(2)
 
