@@ -195,6 +195,18 @@ def test_licence_notices_are_found(spark):
     assert {(r["doc_id"], r["line"], r["licence"]) for r in found} == {(1, 2, "Apache-2.0"), (4, 1, "MIT")}
 
 
+def test_licences_within_and_across_lines(spark):
+    # Made-up notices, and the full licence texts between other words.
+    rows = [(1, "Copyright 2020 Jane Doe. Released under the MIT License, see LICENSE.", "x"),
+            (2, "\nThis work is licensed under the GNU General\nPublic License, version 3.\n\nLicensed under CC BY 4.0.", "x")]
+    texts = sorted(LICENCE_TEXTS.glob("*.txt"))
+    rows += [(10 + i, f"{prose(i, 30)}\n{p.read_text()}\n{prose(i + 50, 30)}", "x") for i, p in enumerate(texts)]
+    found = scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r["doc_id"], r["line"], r["licence"]) for r in found if r["doc_id"] < 10} == {
+        (1, 1, "MIT"), (2, 2, "GPL-3.0"), (2, 5, "CC-BY-4.0")}
+    assert {(r["doc_id"], r["licence"]) for r in found if r["doc_id"] >= 10} == {(10 + i, p.stem) for i, p in enumerate(texts)}
+
+
 def test_quotations_rebuild_threads(spark):
     # Made-up mail: 3 answers 2, which answers 1; 5 quotes nothing known.
     rows = [(1, "When do we start?"), (2, "> When do we start?\nAt nine."), (3, "> > When do we start?\n> At nine.\nFine, thanks."),
