@@ -217,6 +217,18 @@ def test_quotations_rebuild_threads(spark):
     assert found[3]["own_text"] == "Fine, thanks." and found[3]["max_level"] == 2 and found[4]["own_text"] == ""
 
 
+def test_short_and_resent_messages_stay_in_their_threads(spark):
+    # Made-up mail: two threads with the same answer, a copy of the second one, and the same greeting in two more.
+    rows = [(1, "Shall we paint it?"), (2, "> Shall we paint it?\nYes."), (3, "Is lunch at noon?"), (4, "> Is lunch at noon?\nYes."),
+            (5, "> > Shall we paint it?\n> Yes.\nBlue, then."), (6, "> > Is lunch at noon?\n> Yes.\nGood."),
+            (7, "Is lunch at noon?"), (8, "> Is lunch at noon?\nYes."), (9, "> > Is lunch at noon?\n> Yes.\nGood."),
+            (10, "Hello"), (11, "> Hello\nWho is it?"), (12, "Hello"), (13, "> Hello\nNot now.")]
+    found = link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["reply_to"] for r in found} == {
+        1: None, 2: 1, 3: None, 4: 3, 5: 2, 6: 4, 7: None, 8: 7, 9: 8, 10: None, 11: 10, 12: None, 13: 12}
+    assert {r["thread_id"] for r in found} == {1, 3, 7, 10, 12}
+
+
 def test_language_model_scores(spark, docs, monkeypatch):
     source = [(r["doc_id"], (r["text"] or "").lower().split() + [None]) for r in docs.collect()]
     seen = Counter(w for i, words in source if i % 3 for w in words)
