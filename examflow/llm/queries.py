@@ -12,6 +12,7 @@ from examflow.llm.jaccard_join import similar_classes
 from examflow.llm.language_model import score_texts
 from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences
+from examflow.llm.periodic_runs import periodic_runs
 from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
@@ -82,3 +83,16 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = read_pieces(spark)
     coded = encode_texts(read_table(spark, tables_dir, "documents"), pieces)
     return decode_texts(coded, pieces, others=["ids"]).select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """For each document: how many runs it has, the one with the most periods,
+    and the SHA-256 of the list of runs and of the text without repeats."""
+    runs = F.arrays_zip("starts", "lengths", "periods")
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["starts"], r["lengths"], r["periods"]), F.lit("\n")))
+    found = periodic_runs(docs).withColumn("best", F.get(runs, F.col("strongest")))
+    return found.select(
+        "doc_id", F.size("starts").cast("bigint").alias("n_runs"), F.col("best.starts").alias("start"),
+        F.col("best.lengths").alias("length"), F.col("best.periods").alias("period"),
+        F.floor(F.col("best.lengths") * 1000 / F.col("best.periods")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
