@@ -14,6 +14,7 @@ from examflow.llm.licences import scan_licences
 from examflow.llm.packing import pack_sequences
 from examflow.llm.periodic_runs import periodic_runs
 from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
+from examflow.llm.register_dedup import near_copies
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
 from examflow.session import work_dir
@@ -40,6 +41,11 @@ def near_copy_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_classes(read_table(spark, tables_dir, "documents"), n=4, percent=85)
 
 
+def sketched_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents stay when near copies go: 80 % of common four-word runs."""
+    return near_copies(read_table(spark, tables_dir, "documents"), n=4, percent=80)
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity, learned from labels outside one fold in three."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
