@@ -22,9 +22,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from examflow.plans import evaluation, exams, logs, messages, monitoring, records, streams
+from examflow.plans import evaluation, exams, fitting, logs, messages, monitoring, records, streams
 
-_MODULES = (exams, messages, records, evaluation, logs, monitoring, streams)
+_MODULES = (exams, messages, records, evaluation, fitting, logs, monitoring, streams)
 
 
 def jobs() -> dict[str, Callable]:
