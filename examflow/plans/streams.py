@@ -17,7 +17,7 @@ from examflow.operators.models import LinearModel
 from examflow.operators.summary import log_summary
 from examflow.plans.records import train_on_landed
 from examflow.session import work_dir
-from examflow.sinks.files import LANDING_DAY, write_predictions
+from examflow.sinks.files import write_predictions
 from examflow.sources.files import read_landed_csv, read_log_lines
 from examflow.sources.fs import folder_names, path_exists
 from examflow.sources.tables import read_table
@@ -51,18 +51,14 @@ def run_follow(spark: SparkSession, source: str, output_path: str, checkpoint: s
 
 def run_landing(spark: SparkSession, source: str, output_path: str, checkpoint: str, topic: str = DEFAULT_TOPIC,
                 fmt: str = "parquet", sink_format: str = "parquet", trigger: dict | None = None,
-                source_options: dict | None = None, by_day: bool = False) -> StreamingQuery:
+                source_options: dict | None = None) -> StreamingQuery:
     """Parse every message of the topic from the earliest offset into the
     14 typed fields and land it once per position (unparsable messages
     land as all-null rows). Restarting with the same checkpoint continues
-    where the last run stopped. ``by_day`` adds the landing day as a partition
-    column, so that finished days can be compacted while landing goes on."""
+    where the last run stopped."""
     env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
     landed = jobs.once_per_position(jobs.parsed_records(env), fmt)
-    if by_day:
-        landed = landed.withColumn(LANDING_DAY, F.current_date())
-    return jobs.start_file_sink(landed, output_path, checkpoint, fmt=sink_format, trigger=trigger,
-                                partition_by=[LANDING_DAY] if by_day else None)
+    return jobs.start_file_sink(landed, output_path, checkpoint, fmt=sink_format, trigger=trigger)
 
 
 def run_scoring(spark: SparkSession, source: str, model: LinearModel, table_path: str, log_path: str,

@@ -1,15 +1,12 @@
-"""File sinks for predictions and landed tables."""
+"""File sinks for predictions."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from examflow.functions.prediction_text import whole_class
 from examflow.operators.layout import keep_present
-from examflow.sources.fs import folder_names, location_bytes
 
 
 def prediction_lines(df: DataFrame, prediction_col: str = "prediction") -> DataFrame:
@@ -25,61 +22,3 @@ def write_predictions(df: DataFrame, path: str, prediction_col: str = "predictio
     """Replace ``path`` with headerless text parts, one class per line.
     Each task writes its own part; nothing passes through the Spark driver."""
     prediction_lines(df, prediction_col).write.mode("overwrite").text(path)
-
-
-def table_location(spark: SparkSession, table: str) -> tuple[str, str]:
-    """(location, provider) of a file-based catalog table."""
-    info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-            if r["col_name"] in ("Location", "Provider")}
-    return info["Location"], info.get("Provider", "parquet").lower()
-
-
-def compact_table(spark: SparkSession, table: str, new_location: str,
-                  target_bytes: int = 128 * 1024 * 1024) -> int:
-    """Rewrite a file-based catalog table into ceil(bytes / target) parts at
-    ``new_location`` and switch the table there with one catalog update, so
-    readers of the table see the old set or the new set, never a mix. The
-    old files are left in place for their owner to retire.
-
-    The rows are spread over the parts with a shuffle rather than merged
-    with ``coalesce``: many tiny files then feed many read tasks, instead
-    of one task opening every file. Returns the number of parts written."""
-    location, provider = table_location(spark, table)
-    parts = max(1, math.ceil(location_bytes(spark, location) / target_bytes))
-    writer = spark.table(table).repartition(parts).write.mode("errorifexists").format(provider)
-    if provider == "csv":
-        writer = writer.option("header", "true")
-    writer.save(new_location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-    spark.sql(f"REFRESH TABLE {table}")
-    return parts
-
-
-#: Partition column of a landed table: the day on which a record landed.
-LANDING_DAY = "landed_on"
-
-
-def compact_days(spark: SparkSession, landed: str, compacted: str, before: str,
-                 target_bytes: int = 128 * 1024 * 1024) -> None:
-    """Copies the days of a landed Parquet table that ended before the day
-    ``before`` (yyyy-mm-dd) and are not in ``compacted`` yet into few large
-    parts there. A landing stream may go on, since it writes to later days."""
-    new = spark.read.parquet(landed).where((F.col(LANDING_DAY) < before) & _later_than(spark, compacted))
-    parts = max(1, math.ceil(location_bytes(spark, landed) / target_bytes))
-    new.repartition(parts).write.mode("append").partitionBy(LANDING_DAY).parquet(compacted)
-
-
-def read_landed_days(spark: SparkSession, landed: str, compacted: str) -> DataFrame:
-    """Every landed record once: compacted days from ``compacted``, later ones
-    from the live table."""
-    live = spark.read.parquet(landed).where(_later_than(spark, compacted))
-    return spark.read.schema(live.schema).parquet(compacted).unionByName(live) if _days(spark, compacted) else live
-
-
-def _days(spark: SparkSession, path: str) -> list[str]:
-    return [x.partition("=")[2] for x in folder_names(spark, path) if x.startswith(f"{LANDING_DAY}=")]
-
-
-def _later_than(spark: SparkSession, compacted: str) -> Column:
-    days = _days(spark, compacted)
-    return F.col(LANDING_DAY) > F.lit(max(days)).cast("date") if days else F.lit(True)

@@ -18,10 +18,13 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
-def location_bytes(spark: SparkSession, location: str) -> int:
-    """Total bytes under a folder, from one content summary (no file is opened)."""
-    fs, path = _fs_path(spark, location)
-    return int(fs.getContentSummary(path).getLength())
+def file_sizes(spark: SparkSession, folders: list[str]) -> dict[str, int]:
+    """Name and bytes of every file in these folders (no file is opened)."""
+    found = {}
+    for folder in folders:
+        fs, path = _fs_path(spark, folder)
+        found |= {str(x.getPath().getName()): int(x.getLen()) for x in fs.listStatus(path)}
+    return found
 
 
 def folder_names(spark: SparkSession, location: str) -> list[str]:

@@ -55,14 +55,12 @@ def parse_status(envelopes: DataFrame) -> DataFrame:
 
 
 def start_file_sink(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                    trigger: dict | None = None, options: dict | None = None,
-                    partition_by: list[str] | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, options: dict | None = None) -> StreamingQuery:
     """Append to a file sink (exactly once via its commit log)."""
     w = df.writeStream.format(fmt).outputMode("append").option("path", path).option("checkpointLocation", checkpoint)
     if fmt == "csv":
         w = w.option("header", "true")
-    w = w.options(**(options or {})).partitionBy(*(partition_by or []))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    return w.options(**(options or {})).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def write_batch_log(batch: DataFrame, batch_id: int, log_path: str, prediction_col: str = "prediction") -> None:

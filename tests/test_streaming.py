@@ -197,26 +197,6 @@ def test_very_late_message_is_delivered(spark):
     assert spark.read.parquet(f"{out}/data").count() == 2
 
 
-def test_days_are_compacted_while_landing_goes_on(spark):
-    from examflow.sinks.files import compact_days, read_landed_days
-    base = tempfile.mkdtemp(prefix="run-")
-    log, live, compacted = (os.path.join(base, x) for x in ("log", "landed", "compacted"))
-
-    def land(offsets):
-        envelopes(spark, offsets).write.mode("append").parquet(log)
-        streams.drain(streams.run_landing(spark, log, live, f"{base}/ck", by_day=True))
-
-    land(range(0, 5))
-    compact_days(spark, live, compacted, "2000-01-01")  # no day has ended
-    assert read_landed_days(spark, live, compacted).count() == 5
-    compact_days(spark, live, compacted, "2999-01-01")  # as if today were over
-    assert read_landed_days(spark, live, compacted).count() == 5
-    spark.createDataFrame([(9, "2999-01-01")], "offset long, landed_on string").selectExpr(
-        "0 as partition", "offset", "cast(landed_on as date) landed_on").write.partitionBy("landed_on").parquet(f"{base}/later")
-    later = read_landed_days(spark, f"{base}/later", compacted)
-    assert later.select("offset").distinct().count() == 6
-
-
 def test_landed_csv_trains_and_scores_the_same_rows(spark, tables_dir):
     scored = streams.land_train_score(spark, tables_dir)
     landed = spark.read.parquet(f"{tables_dir}/exam_messages.parquet").where("topic = 'exams.v1'")
