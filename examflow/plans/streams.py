@@ -106,6 +106,48 @@ def run_class_counts(spark: SparkSession, source: str, model: LinearModel, outpu
             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
+def run_day_accuracy(spark: SparkSession, source: str, model: LinearModel, output_path: str, checkpoint: str,
+                     topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None,
+                     source_options: dict | None = None) -> StreamingQuery:
+    """Running counts of right predictions per day of the messages' own time,
+    in checkpointed state. Days stay open, so a message counts however late it
+    is; each micro-batch publishes the days that it changes."""
+    env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
+    counts = jobs.day_counts(jobs.once_per_position(jobs.judged_records(env, model), fmt))
+    return (counts.writeStream.outputMode("update").foreachBatch(jobs.snapshot_writer(output_path, checkpoint))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def run_measured_landing(spark: SparkSession, source: str, output_path: str, figures_path: str, checkpoint: str,
+                         topic: str = DEFAULT_TOPIC, fmt: str = "parquet", trigger: dict | None = None,
+                         source_options: dict | None = None) -> StreamingQuery:
+    """Lands the topic as ``run_landing`` does, with each message's timestamp,
+    and records figures of each micro-batch as it lands."""
+    env = topic_stream(spark, source, topic, "earliest", checkpoint, fmt, options=source_options)
+    landed = jobs.once_per_position(jobs.parsed_records(env, keep=("partition", "offset", "timestamp")), fmt)
+    return (landed.writeStream.foreachBatch(jobs.landing_writer(output_path, figures_path, checkpoint))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def published_batches(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """All that the query with this checkpoint has published, with ``batch_id``."""
+    return spark.read.parquet(jobs.batch_folder(path, checkpoint, spark, 0).rpartition("/")[0])
+
+
+def accuracy_by_day(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """The latest published counts of each day, and the share of evaluated messages predicted right."""
+    newest = F.max_by(F.struct("messages", "evaluated", "correct"), "batch_id").alias("c")
+    days = published_batches(spark, path, checkpoint).groupBy("day").agg(newest).select("day", "c.*")
+    return days.withColumn("accuracy", F.coalesce(F.try_divide("correct", "evaluated"), F.lit(0.0)))
+
+
+def landing_figures(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Per landed micro-batch: messages, oldest and newest timestamp, and the seconds between them."""
+    return published_batches(spark, path, checkpoint).select(
+        F.col("batch_id").cast("bigint").alias("batch_id"), "messages", F.timestamp_micros("oldest").alias("oldest"),
+        F.timestamp_micros("newest").alias("newest"), ((F.col("newest") - F.col("oldest")) / 1e6).alias("spread_seconds"))
+
+
 def latest_snapshot(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
     """The counts that the query with this checkpoint published last."""
     first = jobs.batch_folder(path, checkpoint, spark, 0)
@@ -153,6 +195,15 @@ def stream_class_counts(spark: SparkSession, tables_dir: str, model_id: str = "e
     return latest_snapshot(spark, f"{out}/counts", f"{out}/checkpoint").select("prediction", "n")
 
 
+def stream_accuracy_by_day(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_l2_v2",
+                           topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """A stored model's accuracy per day on the messages that carry their label, drained."""
+    model = LinearModel.from_weights(read_table(spark, tables_dir, "model_weights"), model_id)
+    out = work_dir(spark, "day_accuracy")
+    drain(run_day_accuracy(spark, table_log(tables_dir), model, f"{out}/counts", f"{out}/checkpoint", topic))
+    return accuracy_by_day(spark, f"{out}/counts", f"{out}/checkpoint")
+
+
 def summarize_scored_stream(spark: SparkSession, tables_dir: str, model_id: str = "exam_lr_l2_v2",
                             topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Scores the whole topic as a stream, logs the predictions, and reports

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,11 @@ from examflow.functions.payloads import parse_payload, payload_text
 from examflow.operators.messages import message_status
 from examflow.operators.models import MAX_CLASSES, LinearModel
 from examflow.sinks.files import prediction_lines
-from examflow.spec import EXAM_RECORD, FEATURES, RECORD_FIELDS
+from examflow.spec import EXAM_RECORD, FEATURES, LABEL, RECORD_FIELDS
+
+
+#: A landed micro-batch: how many messages, and their first and last timestamp in microseconds.
+FIGURES_SCHEMA = "messages long, oldest long, newest long"
 
 
 def once_per_position(rows: DataFrame, fmt: str = "parquet") -> DataFrame:
@@ -34,12 +38,11 @@ def envelope_text(envelopes: DataFrame) -> DataFrame:
     return envelopes.select("partition", "offset", "timestamp", "key", payload_text(F.col("value")).alias("value_text"))
 
 
-def parsed_records(envelopes: DataFrame, with_label: bool = True) -> DataFrame:
-    """partition, offset and the record fields parsed from each payload."""
+def parsed_records(envelopes: DataFrame, with_label: bool = True, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """``keep`` columns and the record fields parsed from each payload."""
     names = RECORD_FIELDS if with_label else FEATURES
     p = parse_payload(F.col("value"), EXAM_RECORD, with_label)
-    return envelopes.select("partition", "offset", p.alias("__p")).select(
-        "partition", "offset", *[F.col("__p").getField(n).alias(n) for n in names])
+    return envelopes.select(*keep, p.alias("__p")).select(*keep, *[F.col("__p").getField(n).alias(n) for n in names])
 
 
 def scored_records(envelopes: DataFrame, model: LinearModel) -> DataFrame:
@@ -49,6 +52,20 @@ def scored_records(envelopes: DataFrame, model: LinearModel) -> DataFrame:
         "partition", "offset", linear.predict(model).alias("prediction"))
 
 
+def judged_records(envelopes: DataFrame, model: LinearModel) -> DataFrame:
+    """partition, offset, the UTC day of each message, whether it can be
+    ``evaluated`` (its features give a prediction and its label is known), and
+    whether the model's prediction is ``correct``."""
+    p = parse_payload(F.col("value"), EXAM_RECORD, True)
+    parsed = envelopes.select("partition", "offset", F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone())).alias("day"),
+                              p.alias("__p"))
+    scored = parsed.select("partition", "offset", "day", F.col(f"__p.{LABEL}").alias("target"),
+                           linear.predict(model, [F.col(f"__p.{f}") for f in model.features]).alias("prediction"))
+    known = F.col("prediction").isNotNull() & (F.col("target") >= 0)
+    return scored.select("partition", "offset", "day", F.coalesce(known, F.lit(False)).alias("evaluated"),
+                         F.coalesce(known & (F.col("prediction") == F.col("target")), F.lit(False)).alias("correct"))
+
+
 def parse_status(envelopes: DataFrame) -> DataFrame:
     """partition, offset and status (``ok`` / ``quarantined``) of each message."""
     return message_status(envelopes, keep=["partition", "offset"]).drop("reason")
@@ -102,14 +119,35 @@ def fan_out_writer(table_path: str, log_path: str, checkpoint: str, console: boo
 
 
 def snapshot_writer(path: str, checkpoint: str):
-    """foreachBatch function for running aggregates in complete mode: each
-    batch writes the full current counts under its batch id; readers take
-    the latest."""
+    """foreachBatch function for running aggregates: each batch writes its
+    counts under its batch id. In complete mode these are all counts, and
+    readers take the latest batch; in update mode only the changed ones, and
+    readers take the latest of each group."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_folder(path, checkpoint, batch.sparkSession, batch_id))
     return write
 
 
+def landing_writer(table_path: str, figures_path: str, checkpoint: str):
+    """foreachBatch function that lands a micro-batch's records and, once they
+    are written, its figures: messages, oldest and newest timestamp. All are
+    observed while the records are written, and replaced when a batch runs again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        seen, micros = Observation(), F.unix_micros("timestamp")
+        batch.observe(seen, F.count(F.lit(1)).alias("messages"), F.min(micros).alias("oldest"), F.max(micros).alias("newest")).write.mode(
+            "overwrite").parquet(batch_folder(table_path, checkpoint, batch.sparkSession, batch_id))
+        figures = batch.sparkSession.createDataFrame([tuple(seen.get[c] for c in ("messages", "oldest", "newest"))], FIGURES_SCHEMA)
+        figures.where("messages > 0").coalesce(1).write.mode("overwrite").parquet(
+            batch_folder(figures_path, checkpoint, batch.sparkSession, batch_id))
+    return write
+
+
+def day_counts(judged: DataFrame) -> DataFrame:
+    """Per day: messages, evaluated and correct ones."""
+    return judged.groupBy("day").agg(F.count(F.lit(1)).alias("messages"), F.count_if("evaluated").alias("evaluated"),
+                                     F.count_if("correct").alias("correct"))
+
+
 def partition_counts(status: DataFrame) -> DataFrame:
     """Per partition: messages, ok and quarantined."""
     return status.groupBy("partition").agg(
@@ -121,8 +159,3 @@ def partition_counts(status: DataFrame) -> DataFrame:
 def prediction_counts(scored: DataFrame) -> DataFrame:
     """Rows per predicted class (null included)."""
     return scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
-
-
-__all__ = ["once_per_position", "envelope_text", "parsed_records", "scored_records", "parse_status", "batch_folder",
-           "show_class_counts", "start_file_sink", "write_batch_log", "fan_out_writer", "snapshot_writer", "partition_counts",
-           "prediction_counts"]
