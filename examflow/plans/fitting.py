@@ -1,11 +1,14 @@
-"""Jobs around fitting the exam classifier: choosing its penalty, and errors of its weights."""
+"""Jobs around fitting the exam classifier: filling gaps in its data, choosing
+its penalty, and errors of its weights."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from examflow.functions.cleaning import is_finite
+from examflow.operators.imputation import fill_gaps
 from examflow.operators.layout import spread
 from examflow.operators.models import INTERCEPT
 from examflow.operators.newton import Fit, fit_exactly
@@ -17,6 +20,19 @@ from examflow.spec import FEATURES, LABEL
 CLASSES = 5
 
 
+#: Raw measurements, and whether a number at or below zero means that it was not taken.
+MEASUREMENTS = {"age": True, "trestbps": True, "chol": True, "thalch": True, "oldpeak": False, "ca": False}
+
+
+def impute_missing_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw exam's six measurements, gaps filled with the values to expect from the others."""
+    def taken(name: str, positive: bool) -> Column:
+        value = F.col(name).cast("double")
+        usable = is_finite(value) & value.between(-(2.0**31), 2.0**31 - 1)
+        return F.when(usable & (value > 0) if positive else usable, value)
+    return fill_gaps(read_table(spark, tables_dir, "exam_raw"), {c: taken(c, p) for c, p in MEASUREMENTS.items()}, ["exam_id"])
+
+
 def labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records with finite features and a label of 0 to 4."""
     return spread(filter_trainable(read_table(spark, tables_dir, "exam_landed")).where(F.col(LABEL) < CLASSES))
