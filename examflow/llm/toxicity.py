@@ -28,6 +28,47 @@ DISCOUNT = 0.75
 TOXIC_SHARE = 0.02  # of the words of a toxic text: most of its words are ordinary
 STRONG = 4.0        # log ratio beyond which a word counts as a toxic expression
 FLOOR = 0.002       # added to both measures before their logarithm
+TEXTS_AT_ONCE = 200
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(29))
+
+
+def gram_keys(text: str) -> list[np.ndarray]:
+    """For each length from 0 to ``ORDER``, a 64-bit key of the gram of this
+    length that ends at each letter (of no use where the text is too short)."""
+    letters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    keys = [np.zeros(len(letters), np.uint64)]
+    for back in range(ORDER):
+        more = keys[-1].copy()
+        more[back:] += _mixed(letters[: len(letters) - back] + np.uint64((back + 1) << 32))
+        keys.append(more)
+    return keys
+
+
+class GramTable:
+    """Numbers by gram, as two arrays: a twentieth of the memory of a dictionary."""
+
+    def __init__(self, values: dict[str, float]):
+        grams = sorted(values, key=len)
+        ends = np.cumsum([len(g) for g in grams], dtype=np.int64)
+        lengths = np.diff(ends, prepend=0)
+        by_length = gram_keys("".join(grams))
+        keys = np.zeros(len(grams), np.uint64)
+        for length in np.unique(lengths[lengths > 0]):
+            keys[lengths == length] = by_length[length][ends[lengths == length] - 1]
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.values = np.array([values[g] for g in grams], np.float32)[order]
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key; not a number where there is none."""
+        if not len(self.keys):
+            return np.full(len(keys), np.nan)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.values[at], np.nan)
 
 
 @dataclass
@@ -35,35 +76,40 @@ class ToxicityModel:
     """Log probability ratios of grams, of backing off from histories, and the
     logistic curve's weights."""
 
-    ratios: dict[str, float] = field(default_factory=dict)
-    backoffs: dict[str, float] = field(default_factory=dict)
+    ratios: GramTable = field(default_factory=lambda: GramTable({}))
+    backoffs: GramTable = field(default_factory=lambda: GramTable({}))
     weights: tuple[float, float, float] = (-30.0, 0.0, 0.0)
 
-    def word_ratio(self, word: str) -> float:
-        """log P(word | toxic) - log P(word | ordinary)."""
-        text, total = f"^{word}$", 0.0
-        for i in range(1, len(text)):
-            for j in range(max(0, i + 1 - ORDER), i + 1):
-                if (ratio := self.ratios.get(text[j : i + 1])) is not None:
-                    total += ratio
-                    break
-                total += self.backoffs.get(text[j:i], 0.0)
-        return total
-
-    def measures(self, text: str | None, known: dict[str, float]) -> tuple[float, float]:
-        """The text's log-likelihood ratio per word, and its share of toxic
+    def word_ratios(self, words: list[str]) -> np.ndarray:
+        """log P(word | toxic) - log P(word | ordinary) of each word."""
+        keys = gram_keys("".join(f"^{w}$" for w in words))
+        sizes = np.array([len(w) + 2 for w in words])
+        starts = np.cumsum(sizes) - sizes
+        within = np.arange(len(keys[0])) - np.repeat(starts, sizes)
+        total, left = np.zeros(len(within)), np.flatnonzero(within > 0)
+        for length in range(ORDER, 0, -1):
+            here = left[within[left] + 1 >= length]
+            found = self.ratios.get(keys[length][here])
+            missing = np.isnan(found)
+            total[here[~missing]] += found[~missing]
+            total[here[missing]] += np.nan_to_num(self.backoffs.get(keys[length - 1][here[missing] - 1]))
+            left = np.union1d(left[within[left] + 1 < length], here[missing])
+        return np.add.reduceat(total, starts)
+
+    def measures(self, texts: list[str | None], known: dict[str, float]) -> list[tuple[float, float]]:
+        """Each text's log-likelihood ratio per word, and its share of toxic
         expressions. ``known`` remembers the words' ratios."""
-        words = WORD.findall((text or "").lower())
-        if not words:
-            return 0.0, 0.0
-        if len(known) > 200_000:
+        texts = [WORD.findall((t or "").lower()) for t in texts]
+        if len(known) > 100_000:
             known.clear()
-        for word in set(words):
-            if word not in known:
-                known[word] = min(30.0, self.word_ratio(word))
-        ratios = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
-        mixed = np.log1p(TOXIC_SHARE * np.expm1(ratios))
-        return float(mixed.mean()), float((ratios > STRONG).mean())
+        if new := list({w for words in texts for w in words} - known.keys()):
+            known.update(zip(new, np.minimum(30.0, self.word_ratios(new)).tolist(), strict=True))
+        found = []
+        for words in texts:
+            ratios = np.fromiter(map(known.__getitem__, words), np.float64, len(words))
+            mixed = np.log1p(TOXIC_SHARE * np.expm1(ratios))
+            found.append((float(mixed.mean()), float((ratios > STRONG).mean())) if words else (0.0, 0.0))
+        return found
 
     def score(self, measures: tuple[float, float]) -> float:
         a, b, c = self.weights
@@ -162,7 +208,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     del counted
     if not counts[0] or not counts[1]:
         return ToxicityModel()
-    model = ToxicityModel(*kneser_ney_ratios(counts))
+    model = ToxicityModel(*map(GramTable, kneser_ney_ratios(counts)))
     del counts
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fit = texts.where("__fit").mapInArrow(_measured(shared), "label int, ratio double, share double").toPandas()
@@ -173,29 +219,35 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     return model
 
 
+def _in_turn(model: ToxicityModel, texts: pa.Array, known: dict[str, float]) -> list[tuple[float, float]]:
+    """Measures of a batch's texts, of which only a few are split into words at once."""
+    return [m for start in range(0, len(texts), TEXTS_AT_ONCE)
+            for m in model.measures(texts.slice(start, TEXTS_AT_ONCE).to_pylist(), known)]
+
+
 def _measured(shared):
     def run(batches):
         known: dict[str, float] = {}
         for batch in batches:
-            found = [shared.value.measures(t, known) for t in batch.column(2).to_pylist()]
+            found = _in_turn(shared.value, batch.column(2), known)
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array([x[k] for x in found], pa.float64())
                                               for k in (0, 1))], ["label", "ratio", "share"])
     return run
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a last column ``score`` (0 to 1) for each whole text. A
-    text without words has no evidence of toxicity and gets the least score.
-    An earlier column of that name is replaced."""
-    rows = docs.drop("score")
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with a last column ``score_col`` (0 to 1) for each whole text; an
+    earlier column of that name is replaced. A text without words has no
+    evidence of toxicity and gets the least score. Repeated rows are scored alike."""
+    rows = docs.drop(score_col)
     place = rows.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = rows.withColumn("score", F.lit(0.0)).schema
+    schema = rows.withColumn(score_col, F.lit(0.0)).schema
 
     def run(batches):
         known: dict[str, float] = {}
         for batch in batches:
-            scores = [shared.value.score(shared.value.measures(t, known)) for t in batch.column(place).to_pylist()]
+            scores = [shared.value.score(m) for m in _in_turn(shared.value, batch.column(place), known)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
-                                             [*batch.schema.names, "score"])
+                                             [*batch.schema.names, score_col])
     return rows.mapInArrow(run, schema)
