@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from examflow.llm.rows import record_batch, to_arrow
 
-LEVELS = 2        # phrases of the second level hold about nine bytes
+LEVELS = 3        # phrases hold about 3, 9 and 27 bytes
+FINEST = 2        # names of this level and those above go into the fingerprint
 BINS = 128        # bytes of a fingerprint; 0 stands for an empty bin
 SLICE = 2_000_000  # bytes of text that are parsed at once
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -64,7 +65,8 @@ def phrase_starts(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
         left[first] = labels[first] ^ 1
         labels = TOSS_SMALL[(left << 4) | labels]
     starts = first.copy()
-    starts[1:-1] |= (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:])
+    # The last symbol of a text has no right neighbour, whatever text comes next.
+    starts[1:-1] |= (labels[1:-1] < labels[:-2]) & (labels[1:-1] < labels[2:]) & ~first[2:]
     return starts
 
 
@@ -98,11 +100,12 @@ def fingerprints(texts: list[str]) -> np.ndarray:
             symbols = np.frombuffer(b"".join(raw[start:stop]), np.uint8)
             first = np.zeros(len(symbols), bool)
             first[np.cumsum([0, *(len(raw[i]) for i in rows[:-1])])] = True
-            for _ in range(LEVELS):
-                symbols, first = phrase_names(symbols, first)
-            bins = (np.cumsum(first) - 1) * BINS + (symbols >> np.uint64(57)).astype(np.int64)
             least = np.full(len(rows) * BINS, np.iinfo(np.uint32).max, np.uint32)
-            np.minimum.at(least, bins, symbols.astype(np.uint32))
+            for level in range(1, LEVELS + 1):
+                symbols, first = phrase_names(symbols, first)
+                if level >= FINEST:
+                    bins = (np.cumsum(first) - 1) * BINS + (symbols >> np.uint64(57)).astype(np.int64)
+                    np.minimum.at(least, bins, symbols.astype(np.uint32))
             kept = np.where(least == np.iinfo(np.uint32).max, 0, 1 + least % 255).astype(np.uint8)
             out[rows] = kept.reshape(-1, BINS)
         start = stop

@@ -144,6 +144,14 @@ def test_formal_and_long_texts_are_no_repetition(spark):
         assert not compression_bands((joined[:200] * (size // 200)), compressor)[0]
 
 
+def test_fingerprints_do_not_depend_on_neighbours():
+    texts = [prose(i, n) for i, n in enumerate([3] * 60 + [40] * 30 + [900] * 10)] + ["a", "aa", "ab"]
+    alone = [fingerprints([t])[0].tobytes() for t in texts]
+    for order in (texts, texts[::-1], [x for t in texts for x in (t, "zebra", "")]):
+        found = dict(zip(order, (f.tobytes() for f in fingerprints(order)), strict=True))
+        assert [found[t] for t in texts] == alone
+
+
 def test_toxic_words_raise_the_score(spark):
     rng = random.Random(2)
 
