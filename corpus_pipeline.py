@@ -21,7 +21,7 @@ from examflow.sources.tables import read_table
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below 0.7."""
     model = train_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return score_toxicity(docs, model).where("score < 0.7").select(docs.columns)
+    return score_toxicity(docs, model, score_col="__toxicity").where("__toxicity < 0.7").select(docs.columns)
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
