@@ -101,14 +101,23 @@ def comparable(sizes: list[int], sketches: list[bytes], percent: int) -> list[in
 def common_ngrams(docs: DataFrame, text_col: str, n: int) -> DataFrame:
     """``ngram, n``: n-grams that several texts of one batch hold, with how
     many did. Each batch names its most frequent ones, so the table is small."""
+    bounds = np.array([k << 61 for k in range(8)] + [2**64 - 1], np.uint64)
+
     def make():
         hashes = WordHashes()
 
         def count(batch):
-            sets = [ngram_set(t, n, hashes) for t in batch.column(0).to_pylist()]
-            grams, times = np.unique(np.concatenate(sets), return_counts=True)
-            top = np.flatnonzero(times >= 4)
-            top = top[np.argsort(-times[top], kind="stable")][:20_000]
+            sets = [ngram_set(t, n, hashes) for start in range(0, batch.num_rows, 500)
+                    for t in batch.column(0).slice(start, 500).to_pylist()]
+            cuts = [np.searchsorted(s, bounds) for s in sets]
+            grams, times = [], []
+            for k in range(len(bounds) - 1):  # a part of all n-grams at a time takes less memory
+                gram, seen = np.unique(np.concatenate([s[c[k] : c[k + 1]] for s, c in zip(sets, cuts, strict=True)]),
+                                       return_counts=True)
+                grams.append(gram[seen >= 4])
+                times.append(seen[seen >= 4])
+            grams, times = np.concatenate(grams), np.concatenate(times)
+            top = np.argsort(-times, kind="stable")[:20_000]
             return {"ngram": grams[top].view(np.int64), "n": times[top]}
         return count
     found = map_batches(docs.select(text_col), make, "ngram bigint, n bigint", rows=10_000)
