@@ -254,7 +254,9 @@ def test_language_model_scores(spark, docs, monkeypatch):
 
 
 def test_language_model_beats_word_frequencies(spark):
-    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    """Word frequencies give every unknown word the same share, however many such
+    words there are; the model must spell them. So it takes some thousand texts."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
     held_out = F.col("doc_id") % 5 == 1
     sums = score_texts(docs, ~held_out).where(held_out).agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
@@ -266,18 +268,24 @@ def test_language_model_without_training_texts(spark, docs):
     assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0) and row["score"] < 0
 
 
-def test_word_probabilities_sum_to_one():
-    rng = np.random.default_rng(1)
-    kinds, parts = rng.integers(0, L.CLASSES, L.IDS), rng.integers(0, L.PARTS, L.IDS)
-    subwords = pd.DataFrame({"what": L.FIRSTS, "key": np.arange(200), "n": rng.integers(1, 9, 200)})
-    words = [rng.integers(1, 30, rng.integers(1, 9)) for _ in range(L.CLASSES)]  # counts of one-subword words by class
-    classes = pd.DataFrame({"class": np.arange(L.CLASSES), "n": [w.sum() for w in words], "v": [len(w) for w in words]})
+def test_word_probabilities_sum_to_one(monkeypatch):
+    """Over every word of up to seven subwords, in a vocabulary of six."""
+    for name, value in (("IDS", 6), ("PARTS", 3), ("END_ID", 5)):
+        monkeypatch.setattr(L, name, value)
+    kinds, parts = np.array([0, 0, 1, 1, 1, 2]), np.array([0, 1, 2, 0, 1, 2])
+    subwords = pd.DataFrame([(L.FIRSTS, 0, 5), (L.FIRSTS, 3, 2), (L.LATER, 1, 4), (L.LATER, 4, 1), (L.PAIRS, 1, 3),
+                             (L.PAIRS, 5, 2), *((L.ENDS, k, 40) for k in range(1, 36, 2)), (L.ENDS, 6, 9)], columns=["what", "key", "n"])
+    counts = {(0,): 9, (0, 1): 4, (2, 4, 4): 2, (5,): 3}  # words that the corpus holds
+    classes = pd.DataFrame([(0, 13, 2), (1, 2, 1), (2, 3, 1)], columns=["class", "n", "v"])
     model = L.WordModel.from_counts(L.Attention.new(), kinds, parts, subwords, classes)
-    ids, n = np.arange(L.IDS), np.zeros(L.IDS)
-    for k, counts in enumerate(words):
-        n[np.flatnonzero(kinds == k)[: len(counts)]] = counts
-    logs = np.concatenate([model.score(ids[i : i + 1], np.array([0]), n[i : i + 1])[0] for i in ids])
-    assert abs(np.exp(logs).sum() - 1) < 1e-3
+    monkeypatch.setattr(model.attention, "log_probabilities", lambda kind, end: np.log(np.array([0.5, 0.3, 0.2])[kind]))
+    total = 0.0
+    for length in range(1, 8):
+        words = np.array(list(itertools.product(range(6), repeat=length)))
+        logs, _ = model.score(words.ravel(), np.arange(len(words)) * length, np.array([counts.get(tuple(w), 0) for w in words.tolist()]))
+        total += np.exp(logs).sum()
+        assert total <= 1 + 1e-9
+    assert total > 0.999
 
 
 def test_pieces_round_trip(spark):
