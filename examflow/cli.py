@@ -8,6 +8,10 @@
     python -m examflow stream landing --source broker:9092 --format kafka \
         --out /lake/landed --checkpoint /lake/_ck/landing --every 60
 
+    python -m examflow train --landed /lake/landed --model-path /lake/models/exam_lr
+    python -m examflow score --landed /lake/landed --model-path /lake/models/exam_lr --out /lake/predictions
+    python -m examflow compact --landed /lake/landed --compacted /lake/landed_compacted
+
 Jobs are the public functions of ``examflow.plans`` whose first two
 parameters are ``(spark, tables_dir)``; ``--param`` sets their keyword
 parameters (values are parsed as int or float when they look like one).
@@ -69,6 +73,20 @@ def main(argv: list[str] | None = None) -> int:
     summarize = sub.add_parser("summarize-log", help="print each class's count and share from prediction logs")
     summarize.add_argument("--log", required=True, help="a log file or folder")
     summarize.add_argument("--master", default=None)
+    landed = {name: sub.add_parser(name, help=text) for name, text in (
+        ("train", "train a model on a landed folder"), ("score", "score a landed folder with a stored model"),
+        ("compact", "merge the small parts of a landed folder"))}
+    for command in landed.values():
+        command.add_argument("--landed", required=True, help="folder that a landing stream writes")
+        command.add_argument("--landed-format", default="parquet", choices=["parquet", "csv"])
+        command.add_argument("--compacted", required=command is landed["compact"], help="where merged parts and their record are")
+        command.add_argument("--master", default=None)
+    for name in ("train", "score"):
+        landed[name].add_argument("--model-path", required=True, help="weight table")
+    landed["train"].add_argument("--model-id", default="exam_lr")
+    landed["train"].add_argument("--c", type=float, default=None, help="inverse penalty; trains on all records")
+    landed["score"].add_argument("--out", required=True, help="folder for the predicted classes")
+    landed["compact"].add_argument("--target-bytes", type=int, default=128 * 1024 * 1024)
     stream = sub.add_parser("stream", help="start a streaming query")
     stream.add_argument("kind", choices=sorted(_STREAMS))
     stream.add_argument("--source", required=True, help="Kafka bootstrap servers or a log folder")
@@ -78,6 +96,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--model-path", default=None, help="stored weight table (scoring, class-counts)")
     stream.add_argument("--every", type=int, default=None, help="trigger interval in seconds")
+    stream.add_argument("--sink-format", default="parquet", choices=["parquet", "csv"], help="format of landed records")
     stream.add_argument("--option", action="append", default=[], help="source option, key=value")
     stream.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -86,6 +105,8 @@ def main(argv: list[str] | None = None) -> int:
         if not args.out and args.kind != "console":
             parser.error("--out is required for " + args.kind)
         return _stream(args)
+    if args.command in ("train", "score", "compact"):
+        return _landed(args)
     if args.command in ("publish", "summarize-log"):
         return _publish(args) if args.command == "publish" else _summarize(args)
     registry = jobs()
@@ -115,6 +136,23 @@ def _publish(args) -> int:
     return 0
 
 
+def _landed(args) -> int:
+    from examflow.plans import landed as L
+    from examflow.session import build_session
+    spark = build_session(app_name=f"examflow-{args.command}", master=args.master)
+    if args.command == "compact":
+        parts = L.compact_landed(spark, args.landed, args.compacted, args.landed_format, args.target_bytes)
+        print(f"readers take {parts} parts now")
+        return 0
+    records = L.read_landed(spark, args.landed, args.landed_format, args.compacted)
+    if args.command == "score":
+        L.score_landed(records, args.model_path, args.out)
+        return 0
+    accuracy = L.train_from_landed(records, args.model_path, args.model_id, args.c)
+    print(f"model stored at {args.model_path}" + ("" if accuracy is None else f", holdout accuracy {accuracy:.4f}"))
+    return 0
+
+
 def _summarize(args) -> int:
     from examflow.operators.summary import log_summary
     from examflow.session import build_session
@@ -142,7 +180,7 @@ def _stream(args) -> int:
             raise SystemExit("--model-path is required for " + args.kind)
         model = LinearModel.load(spark, args.model_path)
     if args.kind == "landing":
-        q = S.run_landing(spark, args.source, args.out, args.checkpoint, **common)
+        q = S.run_landing(spark, args.source, args.out, args.checkpoint, sink_format=args.sink_format, **common)
     elif args.kind == "replay":
         q = S.run_replay(spark, args.source, args.out, args.checkpoint, **common)
     elif args.kind == "follow":

@@ -33,6 +33,28 @@ def test_stream_command_lands_a_log(spark):
     assert landed.count() == expected
 
 
+def test_land_compact_train_and_score_by_command(spark, capsys):
+    from examflow.plans.streams import table_log
+    base = tempfile.mkdtemp(prefix="run-")
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = ["--landed", f"{base}/landed", "--landed-format", "csv", "--compacted", f"{base}/compacted"]
+    assert cli.main(["stream", "landing", "--source", table_log(tables), "--out", f"{base}/landed",
+                     "--checkpoint", f"{base}/ck", "--sink-format", "csv"]) == 0
+    assert cli.main(["compact", *folder]) == 0
+    assert cli.main(["train", *folder, "--model-path", f"{base}/model"]) == 0
+    said = capsys.readouterr().out
+    assert "readers take 1 parts now" in said and 0.4 < float(said.rpartition(" ")[2]) <= 1
+    assert cli.main(["train", *folder, "--model-path", f"{base}/penalised", "--c", "0.5"]) == 0
+    for name in ("model", "penalised"):
+        assert cli.main(["score", *folder, "--model-path", f"{base}/{name}", "--out", f"{base}/{name}_lines"]) == 0
+    from examflow.operators.models import LinearModel
+    from examflow.operators.scoring import score
+    from examflow.sources.files import read_landed_csv
+    scored = score(read_landed_csv(spark, f"{base}/landed"), LinearModel.load(spark, f"{base}/model"))
+    expected = sorted(r["prediction"] for r in scored.collect() if r["prediction"] is not None)
+    assert sorted(int(r[0]) for r in spark.read.text(f"{base}/model_lines").collect()) == expected
+
+
 def test_checkpoint_folder_from_runtime_conf(spark):
     from examflow.session import checkpoint_root
     folder = checkpoint_root(spark)
