@@ -96,7 +96,7 @@ def summed(df: DataFrame, columns: list[str], label: str, each: list[tuple[int |
     if df.rdd.getNumPartitions() > DIRECT_SUMS:
         parts = parts.repartition(DIRECT_SUMS).mapInArrow(total, "sums binary")
     found = None
-    for row in parts.toLocalIterator():
+    for row in parts.collect():  # at most DIRECT_SUMS rows
         found = add_sums(found, pickle.loads(row[0]))
     return found
 

@@ -12,8 +12,8 @@ from examflow.plans import sqltext as S
 from examflow.session import work_dir
 from examflow.sinks.topic import publish, to_messages
 from examflow.sources.files import read_raw_exam_csv
-from examflow.sources.tables import read_table
-from examflow.spec import CATEGORY, EXAM_RECORD, FLAG, INT
+from examflow.sources.tables import read_table, table_path
+from examflow.spec import CATEGORY, EXAM_RECORD, FLAG, INT, RAW_SCHEMA
 
 log = logging.getLogger(__name__)
 RAW = "exam_raw"
@@ -160,7 +160,7 @@ def publish_exam_messages(spark: SparkSession, tables_dir: str, topic: str = "ex
     """Encode every raw exam (repeats included) and publish one unkeyed
     JSON message per row to ``topic``; returns exam_id, topic and the
     message text of every message sent."""
-    raw = read_table(spark, tables_dir, RAW)
+    raw = spark.read.schema(RAW_SCHEMA).parquet(table_path(tables_dir, RAW))
     publish_raw_exams(raw, target or work_dir(spark, "topic_log"), topic, fmt)
     return to_messages(encoding.encode_records(raw, keep=["exam_id"]), topic, keep=["exam_id"]).select(
         "exam_id", "topic", F.col("value").cast("string").alias("value_text"))
