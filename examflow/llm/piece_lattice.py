@@ -1,22 +1,35 @@
 """SentencePiece encoding and decoding as relations.
 
-Distinct words are cut into all substrings of bounded length, which meet the
-piece table in an equi-join. What matches are the edges of each word's
-lattice, along which its characters are merged in the order of the pieces'
-scores (BPE). Texts then look up the ids of their words.
+Texts are cut wherever two characters stand side by side in no piece, which no
+merge can cross. The different segments are cut into all substrings of bounded
+length, which meet the piece table in an equi-join. What matches are the edges
+of each segment's lattice, along which its characters are merged in the order
+of the pieces' scores (BPE). Groups of texts of bounded size then look up the
+ids of their segments, each different one once.
 """
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import os
-from collections.abc import Sequence
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from examflow.llm.rows import map_batches
+from examflow.llm.rows import map_batches, record_batch, to_arrow
 
+#: Bytes of text that look up their segments together; one task holds them at once.
+GROUP_BYTES = 16 << 20
+#: Different segments that a task remembers before it passes them on.
+SEGMENTS_HELD = 300_000
+#: Longer segments are known by their digest, and cut into substrings a block at a time.
+KEY_LENGTH, BLOCK = 32, 256
 SPACE = "▁"  # stands for the space before a word
 
 
@@ -59,47 +72,124 @@ def merge_symbols(length: int, scores: dict[tuple[int, int], float]) -> list[tup
     return parts
 
 
-def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word, ids`` for distinct ``word`` values, with the spaces before them.
-    A character that no piece spells becomes the pieces of its bytes."""
+class Cuts:
+    """Cuts texts where no piece holds the two neighbouring characters."""
+
+    def __init__(self, pieces: Iterable[str]):
+        pairs = {p[i : i + 2] for p in pieces for i in range(len(p) - 1)}
+        characters = sorted({c for pair in pairs for c in pair})
+        self.kinds = np.zeros(0x110000, np.uint16)  # 0: stands in no pair
+        self.kinds[[ord(c) for c in characters]] = np.arange(1, len(characters) + 1)
+        self.joined = np.zeros((len(characters) + 1, len(characters) + 1), bool)
+        for a, b in pairs:
+            self.joined[self.kinds[ord(a)], self.kinds[ord(b)]] = True
+
+    def segments(self, text: str | None) -> list[str]:
+        """The segments of a text with a space before it; none of an empty text."""
+        if not text:
+            return []
+        text = " " + text
+        kinds = self.kinds[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)]
+        ends = (np.flatnonzero(~self.joined[kinds[:-1], kinds[1:]]) + 1).tolist()
+        return [text[i:j] for i, j in zip([0, *ends], [*ends, len(text)], strict=True)]
+
+
+def segment_key(segment: Column) -> Column:
+    """The segment, or a line end and its MD5 digest if it is long."""
+    return F.when(F.length(segment) <= KEY_LENGTH, segment).otherwise(F.concat(F.lit("\n"), F.md5(segment.cast("binary"))))
+
+
+def key_of(segment: str) -> str:
+    """What :func:`segment_key` gives, in Python."""
+    return segment if len(segment) <= KEY_LENGTH else "\n" + hashlib.md5(segment.encode(), usedforsecurity=False).hexdigest()
+
+
+def encode_segments(segments: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``key, ids`` for the different rows of ``key, segment``. A character
+    that no piece spells becomes the pieces of its bytes."""
     known = pieces.collect()  # a vocabulary, which every task needs
     sizes = {r["id"]: (len(r["piece"]), r["score"]) for r in known if r["piece"] is not None}
     spelled = {r["byte"]: r["id"] for r in known if r["byte"] is not None}
     longest = max(size for size, _ in sizes.values())
     table = pieces.where("piece is not null").select(F.replace("piece", F.lit(SPACE), F.lit(" ")).alias("part"), "id")
-    starts = words.select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end"))
-    parts = starts.select("word", "end", F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest)))).alias("size"))
-    parts = parts.withColumn("part", F.substring("word", F.col("end") - F.col("size") + 1, F.col("size")))
-    edges = parts.join(F.broadcast(table), "part", "left").where("id is not null or size = 1").groupBy("word").agg(
-        F.collect_list(F.struct("end", "id")).alias("edges")).select("word", "edges.end", "edges.id")
+    # dealt by key once: different rows, their substrings and the edges of a key stay together
+    blocks = segments.repartition("key").distinct().select("key", "segment", F.explode(F.sequence(
+        F.lit(0), F.floor((F.length("segment") - 1) / BLOCK).cast("int"))).alias("block")).select(
+        "key", (F.col("block") * BLOCK).alias("before"), F.substring(
+            "segment", F.col("block") * BLOCK + 1, F.lit(BLOCK + longest - 1)).alias("block"))
+    starts = blocks.select("key", "before", "block", F.explode(F.sequence(
+        F.lit(1), F.least(F.length("block"), F.lit(BLOCK)))).alias("at"))
+    parts = starts.select("key", (F.col("before") + F.col("at") - 1).alias("start"), "block", "at", F.explode(F.sequence(
+        F.lit(1), F.least(F.length("block") - F.col("at") + 1, F.lit(longest)))).alias("size")).select(
+        "key", "start", "size", F.substring("block", F.col("at"), F.col("size")).alias("part"))
+    edges = parts.join(F.broadcast(table), "part", "left").where("id is not null or size = 1").groupBy("key").agg(
+        F.collect_list(F.struct("start", "id", F.when(F.col("id").isNull(), F.col("part")).alias("other"))).alias("edges")).select(
+        "key", "edges.start", "edges.id", "edges.other")
 
     def make():
         def encode(batch):
             coded = []
-            for word, ends, ids in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                found = {(end - sizes[i][0], end): i for end, i in zip(ends, ids, strict=True) if i is not None}
+            for starts, ids, others in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+                found = {(start, start + sizes[i][0]): i for start, i in zip(starts, ids, strict=True) if i is not None}
+                letters = {start: x for start, x in zip(starts, others, strict=True) if x is not None}
                 own = []
-                for part in merge_symbols(len(word), {k: sizes[i][1] for k, i in found.items()}):
-                    own += [found[part]] if part in found else [spelled[x] for x in word[slice(*part)].encode()]
+                for part in merge_symbols(max(starts) + 1, {k: sizes[i][1] for k, i in found.items()}):
+                    own += [found[part]] if part in found else [spelled[x] for x in letters[part[0]].encode()]
                 coded.append(own)
-            return {"word": batch.column(0), "ids": coded}
+            return {"key": batch.column(0), "ids": coded}
         return encode
-    return map_batches(edges, make, "word string, ids array<int>")
+    return map_batches(edges, make, "key string, ids array<int>")
 
 
 def encode_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids``: the piece ids of each whole text, as SentencePiece gives
     them for a BPE model that leaves texts as they are. Only a text's own
     characters that look like the space mark differ: they are spelled in bytes,
-    so that they are not read back as spaces. Words are cut before each run of
-    spaces, which no piece crosses. Null and empty texts have no ids. Ids of
-    rows must be unique: rows that repeat an id are encoded as one text."""
-    words = F.regexp_extract_all(F.concat(F.lit(" "), text_col), F.lit(" +[^ ]*"), F.lit(0))
-    marked = docs.where(F.col(text_col) != "").select(id_col, F.posexplode(words).alias("at", "word"))
-    coded = encode_words(marked.select("word").distinct(), pieces)
-    whole = marked.join(coded, "word").groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("w"))
-    return docs.select(id_col).join(whole, id_col, "left").select(
-        id_col, F.coalesce(F.flatten(F.col("w.ids")), F.array().cast("array<int>")).alias("ids"))
+    so that they are not read back as spaces. Null and empty texts have no ids.
+    Each row is encoded for itself, whether or not its id is null or repeated;
+    an empty table gives no rows."""
+    spark = docs.sparkSession
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    groups = max(-(-size // GROUP_BYTES), spark.sparkContext.defaultParallelism)
+    texts = docs.select(F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).alias("group"), F.col(id_col).alias("id"),
+                        F.col(text_col).alias("text")).repartition("group")
+    cuts = spark.sparkContext.broadcast(Cuts(r["piece"].replace(SPACE, " ") for r in pieces.where("piece is not null").collect()))
+    target = to_arrow(spark, "group bigint, segment string")
+
+    def different(batches):
+        held, n = defaultdict(set), 0
+
+        def rows():
+            for group, found in held.items():
+                yield record_batch({"group": np.full(len(found), group), "segment": list(found)}, target)
+            held.clear()
+        for batch in batches:
+            for group, text in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
+                own = held[group]
+                n -= len(own)
+                own.update(cuts.value.segments(text.as_py()))
+                n += len(own)
+                if n > SEGMENTS_HELD:
+                    yield from rows()
+                    n = 0
+        yield from rows()
+    segments = texts.mapInArrow(different, "group bigint, segment string").select(
+        "group", segment_key(F.col("segment")).alias("key"), "segment")
+    coded = segments.select("group", "key").join(encode_segments(segments.select("key", "segment"), pieces), "key").select(
+        "group", "key", "ids")
+    schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
+    names = [id_col, "ids"]
+
+    def look_up(rows: pa.Table, words: pa.Table) -> pa.Table:
+        known = dict(zip(words["key"].to_pylist(), words["ids"].to_pylist(), strict=True))
+        ids, ends = array("i"), [0]
+        for text in rows["text"]:
+            for segment in cuts.value.segments(text.as_py()):
+                ids.extend(known[key_of(segment)])
+            ends.append(len(ids))
+        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32), pa.int32()))
+        return pa.table([rows["id"], found], names=names)
+    return texts.groupBy("group").cogroup(coded.groupBy("group")).applyInArrow(look_up, schema)
 
 
 def decode_texts(coded: DataFrame, pieces: DataFrame, id_col: str = "doc_id", others: Sequence[str] = ()) -> DataFrame:

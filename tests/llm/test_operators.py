@@ -307,6 +307,18 @@ def test_pieces_are_those_of_the_library(spark, docs):
     assert found == {i: library.encode(t or "") for i, t in enumerate(texts)}
 
 
+def test_pieces_of_long_texts_and_repeated_rows(spark):
+    import sentencepiece
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(4)
+    solid = "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEF0123456789+/日本語の") for _ in range(1_000_000))  # made up, no spaces
+    letters = "".join(rng.choice("etaoinsr") for _ in range(20_000))
+    rows = [(1, solid), (2, letters), (3, "two rows"), (3, "two rows"), (3, "of one id"), (None, "no id"), (None, None)]
+    found = encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), read_pieces(spark)).collect()
+    assert sorted((str(r["doc_id"]), r["ids"]) for r in found) == sorted((str(i), library.encode(t or "")) for i, t in rows)
+    assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), read_pieces(spark)).count() == 0
+
+
 def test_document_pieces_decode_to_the_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
