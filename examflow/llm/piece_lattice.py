@@ -10,7 +10,6 @@ ids of their segments, each different one once.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import os
 from array import array
@@ -30,6 +29,8 @@ GROUP_BYTES = 16 << 20
 SEGMENTS_HELD = 300_000
 #: Longer segments are known by their digest, and cut into substrings a block at a time.
 KEY_LENGTH, BLOCK = 32, 256
+#: Edges are numbered by start times ``EDGE``, plus a piece's id or ``LETTER`` and a character.
+LETTER, EDGE = 1 << 21, 1 << 22
 SPACE = "▁"  # stands for the space before a word
 
 
@@ -99,21 +100,15 @@ def segment_key(segment: Column) -> Column:
     return F.when(F.length(segment) <= KEY_LENGTH, segment).otherwise(F.concat(F.lit("\n"), F.md5(segment.cast("binary"))))
 
 
-def key_of(segment: str) -> str:
-    """What :func:`segment_key` gives, in Python."""
-    return segment if len(segment) <= KEY_LENGTH else "\n" + hashlib.md5(segment.encode(), usedforsecurity=False).hexdigest()
-
-
 def encode_segments(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``key, ids`` for the different rows of ``key, segment``. A character
-    that no piece spells becomes the pieces of its bytes."""
+    """``key, ids`` for rows of ``key, segment`` that differ and are dealt by
+    ``key``. A character that no piece spells becomes the pieces of its bytes."""
     known = pieces.collect()  # a vocabulary, which every task needs
     sizes = {r["id"]: (len(r["piece"]), r["score"]) for r in known if r["piece"] is not None}
     spelled = {r["byte"]: r["id"] for r in known if r["byte"] is not None}
     longest = max(size for size, _ in sizes.values())
     table = pieces.where("piece is not null").select(F.replace("piece", F.lit(SPACE), F.lit(" ")).alias("part"), "id")
-    # dealt by key once: different rows, their substrings and the edges of a key stay together
-    blocks = segments.repartition("key").distinct().select("key", "segment", F.explode(F.sequence(
+    blocks = segments.select("key", "segment", F.explode(F.sequence(
         F.lit(0), F.floor((F.length("segment") - 1) / BLOCK).cast("int"))).alias("block")).select(
         "key", (F.col("block") * BLOCK).alias("before"), F.substring(
             "segment", F.col("block") * BLOCK + 1, F.lit(BLOCK + longest - 1)).alias("block"))
@@ -122,18 +117,27 @@ def encode_segments(segments: DataFrame, pieces: DataFrame) -> DataFrame:
     parts = starts.select("key", (F.col("before") + F.col("at") - 1).alias("start"), "block", "at", F.explode(F.sequence(
         F.lit(1), F.least(F.length("block") - F.col("at") + 1, F.lit(longest)))).alias("size")).select(
         "key", "start", "size", F.substring("block", F.col("at"), F.col("size")).alias("part"))
+    # an edge is one number: where it starts, and its piece or else its character
+    what = F.coalesce(F.col("id"), F.ascii("part") + LETTER)
     edges = parts.join(F.broadcast(table), "part", "left").where("id is not null or size = 1").groupBy("key").agg(
-        F.collect_list(F.struct("start", "id", F.when(F.col("id").isNull(), F.col("part")).alias("other"))).alias("edges")).select(
-        "key", "edges.start", "edges.id", "edges.other")
+        F.collect_list(F.col("start").cast("bigint") * EDGE + what).alias("edges"))
 
     def make():
         def encode(batch):
             coded = []
-            for starts, ids, others in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
-                found = {(start, start + sizes[i][0]): i for start, i in zip(starts, ids, strict=True) if i is not None}
-                letters = {start: x for start, x in zip(starts, others, strict=True) if x is not None}
+            for edges in batch.column(1).to_pylist():
+                found, scores, letters = {}, {}, {}
+                for edge in edges:
+                    start, i = divmod(edge, EDGE)
+                    if i < LETTER:
+                        size, score = sizes[i]
+                        found[start, start + size] = i
+                        if size > 1:
+                            scores[start, start + size] = score
+                    else:
+                        letters[start] = chr(i - LETTER)
                 own = []
-                for part in merge_symbols(max(starts) + 1, {k: sizes[i][1] for k, i in found.items()}):
+                for part in merge_symbols(max(edges) // EDGE + 1, scores):
                     own += [found[part]] if part in found else [spelled[x] for x in letters[part[0]].encode()]
                 coded.append(own)
             return {"key": batch.column(0), "ids": coded}
@@ -174,21 +178,22 @@ def encode_texts(docs: DataFrame, pieces: DataFrame, id_col: str = "doc_id", tex
                     n = 0
         yield from rows()
     segments = texts.mapInArrow(different, "group bigint, segment string").select(
-        "group", segment_key(F.col("segment")).alias("key"), "segment")
-    coded = segments.select("group", "key").join(encode_segments(segments.select("key", "segment"), pieces), "key").select(
-        "group", "key", "ids")
+        "group", segment_key(F.col("segment")).alias("key"), "segment").repartition("key")
+    # both uses of the segments read all their columns, so that they share one shuffle
+    once = segments.groupBy("key", "segment").agg(F.min("group").alias("first")).where("first >= 0")
+    coded = segments.join(encode_segments(once, pieces), "key", "left").select("group", "segment", "ids")
     schema = f"{id_col} {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
     names = [id_col, "ids"]
 
     def look_up(rows: pa.Table, words: pa.Table) -> pa.Table:
-        known = dict(zip(words["key"].to_pylist(), words["ids"].to_pylist(), strict=True))
+        known = dict(zip(words["segment"].to_pylist(), words["ids"].to_pylist(), strict=True))
         ids, ends = array("i"), [0]
         for text in rows["text"]:
-            for segment in cuts.value.segments(text.as_py()):
-                ids.extend(known[key_of(segment)])
+            for found in map(known.__getitem__, cuts.value.segments(text.as_py())):
+                ids.extend(found)
             ends.append(len(ids))
-        found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32), pa.int32()))
-        return pa.table([rows["id"], found], names=names)
+        coded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32), pa.int32()))
+        return pa.table([rows["id"], coded], names=names)
     return texts.groupBy("group").cogroup(coded.groupBy("group")).applyInArrow(look_up, schema)
 
 
