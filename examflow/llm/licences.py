@@ -8,7 +8,7 @@ bigrams place it is compared with the template. All of it is Spark SQL.
 from __future__ import annotations
 
 import re
-from pathlib import Path
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +28,20 @@ NOTICES = {
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
 }
-#: The full texts of longer licences, one file each.
-TEXTS = Path(__file__).parent / "licence_texts"
+#: The folder with the full texts of longer licences, one file each.
+TEXTS = "licence_texts"
 #: What separates words, in Java's and in Python's regular expressions.
 GAPS, PLAIN_GAPS = r"[^\p{L}\p{N}]+", r"[\W_]+"
 
 
 def all_templates() -> list[tuple[str, str]]:
-    """Licence names with a notice or a full text; a licence can have both."""
-    return [*NOTICES.items(), *((p.stem, p.read_text()) for p in sorted(TEXTS.glob("*.txt")))]
+    """Licence names with a notice or a full text; a licence can have both.
+    The texts are read from the package, which may be a zip file."""
+    texts = {p.name.removesuffix(".txt"): p.read_text(encoding="utf-8")
+             for p in files(__package__).joinpath(TEXTS).iterdir() if p.name.endswith(".txt")}
+    if not texts:
+        raise FileNotFoundError("the package was installed without its licence texts")
+    return [*NOTICES.items(), *sorted(texts.items())]
 
 
 def words_in(text: Column) -> Column:
