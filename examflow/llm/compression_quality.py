@@ -24,8 +24,9 @@ WHOLE_LIMITS = (
     (4096, 0.26, 0.66), (8192, 0.24, 0.64), (16384, 0.22, 0.62), (65536, 0.20, 0.60), (1 << 20, 0.18, 0.60),
     (1 << 24, 0.16, 0.60),
 )
-#: The band of each full chunk, and the share of chunks that may lie outside it.
-CHUNK_BYTES, CHUNK_LOW, CHUNK_HIGH, CHUNK_SHARE = 2048, 0.28, 0.75, 0.25
+#: The band of each full chunk, and the share of chunks that may lie outside it. Encoded data, such as base64, is
+#: ASCII and keeps at least 0.75 of its bytes, prose at most 0.70. Scripts of several bytes a letter have their own limit.
+CHUNK_BYTES, CHUNK_LOW, CHUNK_HIGH, CHUNK_HIGH_WIDE, CHUNK_SHARE = 512, 0.28, 0.72, 0.92, 0.10
 #: White space that separates words, and characters that count as symbols.
 SPACES, SYMBOLS = " \t\n\v\f\r", b"#*$%&|<>"
 STATISTICS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
@@ -76,8 +77,9 @@ def compression_bands(raw: bytes, compressor) -> tuple[bool, float, float]:
     ratio = len(compressor.compress(raw)) / len(raw)
     low, high = next((lo, hi) for size, lo, hi in reversed(WHOLE_LIMITS) if len(raw) >= size)
     starts = range(0, len(raw) - CHUNK_BYTES + 1, CHUNK_BYTES)
-    odd = sum(not CHUNK_LOW <= len(compressor.compress(raw[i : i + CHUNK_BYTES])) / CHUNK_BYTES <= CHUNK_HIGH
-              for i in starts) / max(1, len(starts))
+    chunks = (raw[i : i + CHUNK_BYTES] for i in starts)
+    odd = sum(not CHUNK_LOW <= len(compressor.compress(x)) / CHUNK_BYTES <= (CHUNK_HIGH if x.isascii() else CHUNK_HIGH_WIDE)
+              for x in chunks) / max(1, len(starts))
     return low <= ratio <= high and odd <= CHUNK_SHARE, ratio, odd
 
 
@@ -111,7 +113,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def drop_low_quality(docs: DataFrame, text_col: str = "text", min_words: int = 50, max_repeated_percent: int = 50,
                      level: int = 3) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with their
-    columns. Rows pass one by one, without a shuffle or a key."""
+    columns. Rows pass one by one, without a shuffle or a key. Null and empty
+    texts go, whatever ``min_words`` is; repeated rows are judged alike."""
     place = docs.columns.index(text_col)
 
     def run(batches):
@@ -122,6 +125,6 @@ def drop_low_quality(docs: DataFrame, text_col: str = "text", min_words: int = 5
             for text in batch.column(place).to_pylist():
                 words, *_, repeated = text_statistics(text)
                 keep.append(words >= min_words and 100 * repeated <= max_repeated_percent * words
-                            and compression_bands(text.encode("utf-8", "surrogatepass"), compressor)[0])
+                            and compression_bands((text or "").encode("utf-8", "surrogatepass"), compressor)[0])
             yield batch.filter(pa.array(keep, pa.bool_()))
     return docs.mapInArrow(run, docs.schema)

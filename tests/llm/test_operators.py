@@ -1,11 +1,15 @@
 """The corpus operators on small tables made up for the tests, odd rows
 included, against brute force, exact round trips or known answers."""
 
+import base64
 import hashlib
 import itertools
 import math
 import os
 import random
+import shutil
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -21,7 +25,7 @@ from examflow.llm import language_model as L
 from examflow.llm.compression_quality import compression_bands, drop_low_quality, judge_quality, repeated_words
 from examflow.llm.fingerprints import fingerprint_edits, fingerprints, likeness
 from examflow.llm.language_model import score_texts
-from examflow.llm.licences import scan_licences
+from examflow.llm.licences import NOTICES, scan_licences
 from examflow.llm.packing import pack_sequences, plan_packing
 from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
 from examflow.llm.queries import document_pieces
@@ -144,6 +148,18 @@ def test_formal_and_long_texts_are_no_repetition(spark):
         assert not compression_bands((joined[:200] * (size // 200)), compressor)[0]
 
 
+def test_encoded_blocks_within_texts_are_rejected(spark):
+    """Licence texts, as they are and with a quarter of made-up base64 in them."""
+    rng = random.Random(8)
+    texts = [t for p in sorted(LICENCE_TEXTS.glob("*.txt")) if len(t := p.read_text()) > 4000]
+    blocks = [base64.b64encode(rng.randbytes(len(t) // 4)).decode() for t in texts]
+    rows = [(i, t, "") for i, t in enumerate(texts)] + [
+        (100 + i, f"{t[:2000]}\n{b}\n{t[2000:]}", "") for i, (t, b) in enumerate(zip(texts, blocks, strict=True))]
+    rows += [(200, None, ""), (201, "", "")]
+    kept = {r["doc_id"] for r in drop_low_quality(spark.createDataFrame(rows, SCHEMA), min_words=0).collect()}
+    assert texts and kept == set(range(len(texts)))
+
+
 def test_fingerprints_do_not_depend_on_neighbours():
     texts = [prose(i, n) for i, n in enumerate([3] * 60 + [40] * 30 + [900] * 10)] + ["a", "aa", "ab"]
     alone = [fingerprints([t])[0].tobytes() for t in texts]
@@ -215,6 +231,15 @@ def test_licences_within_and_across_lines(spark):
     assert {(r["doc_id"], r["licence"]) for r in found if r["doc_id"] >= 10} == {(10 + i, p.stem) for i, p in enumerate(texts)}
 
 
+def test_zipped_package_holds_every_licence(tmp_path):
+    """As a cluster gets it: the whole package in one zip file."""
+    package = Path(L.__file__).parent.parent
+    archive = shutil.make_archive(str(tmp_path / "package"), "zip", package.parent, package.name)
+    code = f"import sys; sys.path.insert(0, {archive!r}); from examflow.llm import licences as x; print(x.__file__, len(x.all_templates()))"
+    found = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, cwd=tmp_path, check=True).stdout.split()
+    assert found[0].startswith(archive) and int(found[1]) == len(NOTICES) + len(list(LICENCE_TEXTS.glob("*.txt")))
+
+
 def test_quotations_rebuild_threads(spark):
     # Made-up mail: 3 answers 2, which answers 1; 5 quotes nothing known.
     rows = [(1, "When do we start?"), (2, "> When do we start?\nAt nine."), (3, "> > When do we start?\n> At nine.\nFine, thanks."),
