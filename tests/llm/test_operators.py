@@ -76,6 +76,26 @@ def test_join_finds_every_class(spark, docs, block):
         (i, len(s), least[i]) for i, s in rows.items()}
 
 
+def test_common_phrases_make_no_groups(spark):
+    """Each of 22 phrases is in about ten texts and each text has two, which must not join them all; a near copy joins its original."""
+    rows = [(i, f"{prose(500 + i, 80)} {prose(900 + i // 10, 9)} {prose(950 + i % 10, 9)}", "") for i in range(120)]
+    rows.append((1000, rows[7][1] + " one more word", ""))
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(60)
+    sets = J.banded_sets(docs, "doc_id", "text", 4, 85).withColumnRenamed("doc_id", "rep")
+    assert {tuple(r) for r in J.candidate_groups(sets).collect()} == {(7, 7), (1000, 7)}
+
+
+def test_linked_sets_share_bands():
+    rng, bands = np.random.default_rng(5), J.bands_needed(80)
+    shared = []
+    for _ in range(400):
+        grams = rng.integers(0, 2**64, 100, dtype=np.uint64)
+        one, other = J.band_keys([np.sort(grams[:90]), np.sort(np.concatenate([grams[:80], grams[90:]]))], bands)
+        shared.append((one == other).sum())
+    assert min(shared) > 5
+    assert abs(np.mean(shared) - bands * 0.8**J.BAND_WIDTH) < 1
+
+
 def test_search_agrees_with_brute_force():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 10**6, 60, dtype=np.uint64)
