@@ -13,12 +13,15 @@ import sys
 import zlib
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from examflow.llm import jaccard_join as J
 from examflow.llm import language_model as L
@@ -30,6 +33,7 @@ from examflow.llm.packing import pack_sequences, plan_packing
 from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
 from examflow.llm.queries import document_pieces
 from examflow.llm.quotations import link_quotations
+from examflow.llm.subwords import SubwordReader
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
 
@@ -137,6 +141,27 @@ def test_packing_places_every_token_once(spark, docs):
     assert [(r["length"], r["ids_crc32"]) for r in empty] == [(1, zlib.crc32(b"\1\0\0\0"))]
 
 
+def test_subwords_are_those_of_the_library(monkeypatch):
+    """Made-up texts of signs, accents, contractions and scripts, side by side without order."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rng = random.Random(5)
+    signs = [*"aB1'sStTrRe vVlLmMdD \t\n.,!?-éÉßİΑΣς´µª²\u0301\u00a0\x1c\x85日本\x01\x00ﬁ’_~\x7f÷×", "'s", "'re", "don't", "O'LL"]
+    texts = ["".join(rng.choices(signs, k=rng.randrange(60))) for _ in range(3000)] + ["", None]
+    monkeypatch.setattr(SubwordReader, "BYTES", 20_000)
+    monkeypatch.setattr(SubwordReader, "LIMIT", 300)
+    reader, library = SubwordReader(path), Tokenizer.from_file(path)
+    ids, sizes = reader.read(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert found == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    words = [f"{a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyz"]
+    reader.known.clear()
+    coded = []
+    monkeypatch.setattr(reader, "stretches", SimpleNamespace(encode_batch_fast=lambda batch, **options: coded.extend(
+        " ".join(batch).split()) or reader.whole.encode_batch_fast(batch, **options)))
+    reader.read(pa.array([f"{w} ({w.upper()}), {w}!" for w in words]))
+    assert sum(map(str.isalpha, coded)) == len(words)  # each different word is tokenized once
+
+
 def test_plan_is_close_to_the_lower_bound():
     rng = random.Random(5)
     lengths = [min(4096, int(rng.lognormvariate(6, 1)) + 1) for _ in range(20_000)]
