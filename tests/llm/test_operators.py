@@ -323,6 +323,18 @@ def test_language_model_scores(spark, docs, monkeypatch):
         assert a[:4] == b[:4] and np.allclose(a[4:], b[4:])
 
 
+def test_language_model_learns_from_every_text(spark, docs, monkeypatch):
+    """Every word counts for the classes, and every window of a part trains the attention model."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    many = docs.select("doc_id", "text").crossJoin(spark.range(60).select(F.col("id").alias("copy")))
+    firsts, _ = L.sum_neighbours(L.read_corpus(many, "doc_id", "text", tokenizer))
+    assert firsts[:, -1].sum() == 60 * sum(len((r["text"] or "").split()) + 1 for r in docs.collect())
+    seen, model = set(), L.Attention.new()
+    monkeypatch.setattr(model, "slopes", lambda x, y: seen.update(y.ravel().tolist()) or ({}, 0.0), raising=False)
+    model.train(np.arange(500_000))
+    assert seen == set(range(1, 500_000))
+
+
 def test_language_model_beats_word_frequencies(spark):
     """Word frequencies give every unknown word the same share, however many such
     words there are; the model must spell them. So it takes some thousand texts."""
