@@ -412,3 +412,11 @@ def test_pipeline_keeps_clean_documents(spark):
     import corpus_pipeline
     rows = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     assert {"doc_id", "sequence_id", "offset"} <= set(rows.columns) and rows.count() > 50
+
+
+def test_language_model_reads_a_little_text_at_once(monkeypatch):
+    reader, lower, sizes = L.TextReader(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), L.pc.ascii_lower, []
+    monkeypatch.setattr(L.pc, "ascii_lower", lambda texts: (sizes.append(texts.nbytes), lower(texts))[1])
+    texts = pa.array([f"made up text {i} " * 5000 for i in range(40)] + [None, ""])
+    assert [len(keys) for keys, _, _ in reader.read(texts)] == [20001] * 40 + [1, 1]
+    assert max(sizes) <= 1 << 20
