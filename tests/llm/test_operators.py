@@ -20,6 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,7 +31,7 @@ from examflow.llm.fingerprints import fingerprint_edits, fingerprints, likeness
 from examflow.llm.language_model import score_texts
 from examflow.llm.licences import NOTICES, scan_licences
 from examflow.llm.packing import pack_sequences, plan_packing
-from examflow.llm.piece_lattice import decode_texts, encode_texts, read_pieces
+from examflow.llm.piece_lattice import SegmentEncoder, decode_texts, encode_texts, read_pieces
 from examflow.llm.queries import document_pieces
 from examflow.llm.quotations import link_quotations
 from examflow.llm.subwords import SubwordReader
@@ -401,6 +402,18 @@ def test_pieces_of_long_texts_and_repeated_rows(spark):
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), read_pieces(spark)).count() == 0
 
 
+def test_texts_are_encoded_where_they_are_read(spark):
+    df = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    assert "Exchange" not in encode_texts(df, read_pieces(spark))._jdf.queryExecution().executedPlan().toString()
+
+
+def test_letters_without_a_piece_are_spelled_within_segments():
+    pieces = [Row(piece=x, id=i, score=-float(i), byte=None) for i, x in enumerate([" ", "b", "bc", "abd", "cab"])]
+    pieces += [Row(piece=None, id=100 + i, score=0.0, byte=i) for i in range(256)]
+    wanted = [[0, 197, 2], [0, 197, 1], [0, *[197, 2] * 20], []]  # 197 spells a
+    assert SegmentEncoder(pieces).read(["abc", "ab", "abc" * 20, None]).to_pylist() == wanted
+
+
 def test_document_pieces_decode_to_the_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
