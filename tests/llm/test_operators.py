@@ -34,6 +34,7 @@ from examflow.llm.packing import pack_sequences, plan_packing
 from examflow.llm.piece_lattice import SegmentEncoder, decode_texts, encode_texts, read_pieces
 from examflow.llm.queries import document_pieces
 from examflow.llm.quotations import link_quotations
+from examflow.llm.rows import small_batches
 from examflow.llm.subwords import SubwordReader
 from examflow.llm.toxicity import score_toxicity, train_toxicity
 from examflow.llm.warc import read_archives, resolve_revisits, write_archives
@@ -371,6 +372,26 @@ def test_word_probabilities_sum_to_one(monkeypatch):
     assert total > 0.999
 
 
+def test_texts_are_scored_together_as_alone():
+    rng, attention = np.random.default_rng(3), L.Attention.new()
+    texts = [rng.integers(0, L.CLASSES, n) for n in (1, 8, 9, 32, 33, 56, 57, 300, 1)]
+    first = np.cumsum([0, *map(len, texts[:-1])])
+    alone = np.concatenate([attention.log_probabilities(x, 5) for x in texts])
+    assert np.allclose(attention.log_probabilities(np.concatenate(texts), 5, first), alone, atol=1e-5)
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, rows = spark.conf.get(name), spark.range(0, 5000, 1, 1)
+
+    def sizes():
+        return [r["n"] for r in rows.mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()]
+    with small_batches(spark, 1000):
+        assert sizes() == [1000] * 5
+    assert sizes() == [5000] and spark.conf.get(name) == before
+
+
 def test_pieces_round_trip(spark):
     texts = ["the cat sat  on a\nmat ", "", None, "日本 ▁x 🙂 ünï", " ", "a" * 200]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
